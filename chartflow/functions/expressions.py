@@ -87,12 +87,16 @@ def popularity_normalised(score: Column | str, plays: Column | str) -> Column:
 
 
 def release_date(text: Column | str) -> Column:
-    """yyyy is 1 January, yyyy-MM the first of the month, else a strict yyyy-MM-dd."""
+    """yyyy is 1 January, yyyy-MM the first of the month, else a strict yyyy-MM-dd.
+
+    Anything else is NULL, including year 0000, which no calendar era holds.
+    """
     t = col(text)
     n = F.length(t)
-    return (F.when(n == 4, F.try_to_date(F.concat(t, F.lit("-01-01")), "yyyy-MM-dd"))
-            .when(n == 7, F.try_to_date(F.concat(t, F.lit("-01")), "yyyy-MM-dd"))
-            .otherwise(F.try_to_date(t, "yyyy-MM-dd")))
+    parsed = (F.when(n == 4, F.try_to_date(F.concat(t, F.lit("-01-01")), "yyyy-MM-dd"))
+              .when(n == 7, F.try_to_date(F.concat(t, F.lit("-01")), "yyyy-MM-dd"))
+              .otherwise(F.try_to_date(t, "yyyy-MM-dd")))
+    return F.when(F.year(parsed) >= 1, parsed)
 
 
 def text_date(text: Column | str) -> Column:
