@@ -110,18 +110,28 @@ def apply_snapshot(dim: DataFrame, snapshot: DataFrame, day: dt.date,
     Changed artists' current rows are closed at ``day`` and a new open version
     starts there; new artists get their first version; every other row is
     kept as it is. Artists absent from the snapshot stay current.
+
+    The dimension is read once: its rows and the snapshot's candidate rows are
+    stacked and compared per artist in one window, so applying many days in a
+    row grows the plan linearly. An artist's rows number its versions plus one.
     """
-    changes = changed_artists(dim, snapshot)
-    changed_keys = changes.filter(F.col("change_type") == "changed").select(
-        "artist_name_key", F.lit(True).alias("_closing"))
     day_lit = F.lit(day).cast("date")
-    closing = F.col("is_current") & F.col("_closing").isNotNull()
-    kept = (dim.join(changed_keys, "artist_name_key", "left")
+    existing = dim.select(*DIM_COLUMNS).withColumn("_incoming", F.lit(False))
+    incoming = (_open_versions(snapshot.withColumn("run_date", day_lit), ts)
+                .withColumn("_incoming", F.lit(True)))
+    by_artist = Window.partitionBy("artist_name_key")
+    current_key = F.max(F.when(~F.col("_incoming") & F.col("is_current"),
+                               F.col("artist_surrogate_key"))).over(by_artist)
+    incoming_key = F.max(F.when(F.col("_incoming"), F.col("artist_surrogate_key"))).over(by_artist)
+    marked = (existing.unionByName(incoming)
+              .withColumn("_changed", incoming_key.isNotNull()
+                          & (current_key.isNull() | (current_key != incoming_key))))
+    closing = ~F.col("_incoming") & F.col("is_current") & F.col("_changed")
+    return (marked
+            .filter(~F.col("_incoming") | F.col("_changed"))
             .withColumn("valid_to", F.when(closing, day_lit).otherwise(F.col("valid_to")))
             .withColumn("is_current", F.when(closing, F.lit(False)).otherwise(F.col("is_current")))
             .select(*DIM_COLUMNS))
-    opened = _open_versions(changes.withColumn("run_date", day_lit), ts)
-    return kept.unionByName(opened)
 
 
 def artists_as_of(dim: DataFrame, day: dt.date | Column) -> DataFrame:

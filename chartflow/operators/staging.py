@@ -165,3 +165,11 @@ def staging_rejects(raw: DataFrame, entity: str) -> DataFrame:
     return df.filter(missing).select(
         F.lit(entity).alias("entity"), "run_date", "ingest_seq",
         reason.alias("reason"), "raw_data")
+
+
+def staged_release_dates(raw_tracks: DataFrame) -> DataFrame:
+    """Each staged track's source, raw release-date text and the date read from it."""
+    valid = _keep_required(parsed_tracks(raw_tracks), "tracks")
+    return latest_per_key(valid, ["track_id"]).select(
+        "source", F.col("release_date").alias("release_text"),
+        X.release_date("release_date").alias("release_date"))

@@ -11,11 +11,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chartflow.operators import dimension, marts, quality, staging
+from chartflow.operators import analytics, dimension, marts, quality, staging
 from chartflow.plans.model import Model
+from chartflow.schemas import RAW_TABLE_OF
 from chartflow.session import run_folder
 from chartflow.sources.tables import read_table
+from chartflow.sources.versioned import VersionedTable
 
 AS_OF_DAY = dt.date(2024, 7, 1)
 
@@ -156,3 +159,146 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The whole check suite, one row per check."""
     return quality.quality_report(spark, Model(spark, root).tables())
 
+
+
+# ---- incremental dimension -----------------------------------------------------------
+
+def _newest_day(raw_artists: DataFrame) -> dt.date:
+    return raw_artists.agg(F.max("run_date")).first()[0]
+
+
+def changed_artists(spark: SparkSession, root: str) -> DataFrame:
+    """Artists of the newest day that are new or changed against the earlier history."""
+    raw = read_table(spark, root, "raw_artists")
+    newest = raw.select(F.max("run_date")).scalar()
+    earlier = dimension.dim_artists_history(
+        dimension.artist_snapshots(raw.filter(F.col("run_date") < newest)))
+    snapshot = dimension.artist_snapshots(raw.filter(F.col("run_date") == newest))
+    return dimension.changed_artists(earlier, snapshot).select(
+        "artist_name_key", "artist_surrogate_key", "previous_surrogate_key", "change_type")
+
+
+def apply_artist_day(store: VersionedTable, snapshot: DataFrame, day: dt.date) -> DataFrame:
+    """Apply one day's snapshot to the stored dimension and commit the new state.
+
+    Only days after the newest applied one are accepted; a same-day re-run or
+    a backfill goes through a full rebuild from all snapshots instead.
+    """
+    latest = store.latest()
+    if latest is not None and latest[2] is not None and day <= latest[2]:
+        raise ValueError(f"day {day} is not after the newest applied day {latest[2]}")
+    state = store.read() if latest is not None else None
+    if state is None:
+        new_state = dimension.dim_artists_initial(snapshot)
+    else:
+        new_state = dimension.apply_snapshot(state, snapshot, day)
+    return store.commit(new_state, applied_through=day)
+
+
+def dim_artists_apply_day(spark: SparkSession, root: str) -> DataFrame:
+    """Dimension over the earlier days, then one incremental merge of the newest day."""
+    raw = read_table(spark, root, "raw_artists")
+    newest = _newest_day(raw)
+    store = VersionedTable(spark, run_folder(spark, "dim_artists"))
+    earlier = raw.filter(F.col("run_date") < F.lit(newest))
+    before = earlier.agg(F.max("run_date")).first()[0]
+    store.commit(dimension.dim_artists_history(dimension.artist_snapshots(earlier)),
+                 applied_through=before)
+    snapshot = dimension.artist_snapshots(raw.filter(F.col("run_date") == F.lit(newest)))
+    return apply_artist_day(store, snapshot, newest).select(
+        "artist_surrogate_key", "artist_natural_key", "artist_name_key", "listener_count",
+        "follower_count", "genres_str", "valid_from", "valid_to", "is_current")
+
+
+def dim_artists_replay(spark: SparkSession, root: str, commit_every: int = 10) -> DataFrame:
+    """Rebuild the dimension by applying each run day's snapshot in order.
+
+    All snapshots are computed in one job and stored partitioned by day; each
+    step reads only its own day. Steps are chained lazily (each merge reads
+    the previous state once, so the plan grows linearly) and a new dimension
+    version is committed every ``commit_every`` days and after the last one,
+    which also cuts the lineage.
+    """
+    raw = read_table(spark, root, "raw_artists")
+    folder = run_folder(spark, "dim_artists_replay")
+    snap_path = f"{folder}/snapshots"
+    dimension.artist_snapshots(raw).write.partitionBy("run_date").parquet(snap_path)
+    snapshots = spark.read.parquet(snap_path)
+    days = [r[0] for r in snapshots.select("run_date").distinct().orderBy("run_date").collect()]
+    store = VersionedTable(spark, f"{folder}/dim")
+    state = None
+    for i, day in enumerate(days):
+        snapshot = snapshots.filter(F.col("run_date") == F.lit(day))
+        state = (dimension.dim_artists_initial(snapshot) if state is None
+                 else dimension.apply_snapshot(state, snapshot, day))
+        if (i + 1) % commit_every == 0 or i == len(days) - 1:
+            state = store.commit(state, applied_through=day)
+    return state.select(
+        "artist_surrogate_key", "artist_name_key", "listener_count", "follower_count",
+        "genres_str", "valid_from", "valid_to", "is_current")
+
+
+def track_artist_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Each staged track with the artist version valid on its run day."""
+    model = Model(spark, root)
+    tracks = model.stg_tracks.select("track_id", "run_date", "artist_name_key")
+    return dimension.join_as_of(tracks, model.dim_artists, "run_date",
+                                ["artist_surrogate_key", "listener_count", "follower_count"])
+
+
+def genre_share_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per run day, charted tracks per primary genre of the artist version valid that day."""
+    model = Model(spark, root)
+    return analytics.genre_share_by_day(model.raw("raw_tracks"), model.dim_artists)
+
+
+def artist_version_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How often each artist's tracked attributes changed over the history."""
+    return analytics.artist_version_counts(Model(spark, root).dim_artists)
+
+
+# ---- raw-table reports ---------------------------------------------------------------
+
+def _raws(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {e: read_table(spark, root, t) for e, t in RAW_TABLE_OF.items()}
+
+
+def track_play_history(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.track_play_history(read_table(spark, root, "raw_tracks"))
+
+
+def chart_entries_exits(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.chart_entries_exits(read_table(spark, root, "raw_tracks"))
+
+
+def repeated_raw_rows(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.repeated_raw_rows(_raws(spark, root))
+
+
+def late_loaded_days(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.late_loaded_days(_raws(spark, root))
+
+
+def run_summary(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.run_summary(_raws(spark, root))
+
+
+def approx_distinct_tracks_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_distinct_tracks(read_table(spark, root, "raw_tracks"))
+
+
+def play_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.play_count_quantiles(Model(spark, root).stg_tracks)
+
+
+def release_date_audit(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.release_date_audit(
+        staging.staged_release_dates(read_table(spark, root, "raw_tracks")))
+
+
+def artist_id_bridge(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.artist_id_bridge(read_table(spark, root, "raw_tracks"))
+
+
+def artist_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.artist_name_variants(read_table(spark, root, "raw_tracks"))
