@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartflow.operators import analytics, dimension, marts, quality, staging
+from chartflow.operators import analytics, dimension, marts, providers, quality, staging
 from chartflow.plans.model import Model
 from chartflow.schemas import RAW_TABLE_OF
 from chartflow.session import run_folder
@@ -302,3 +302,93 @@ def artist_id_bridge(spark: SparkSession, root: str) -> DataFrame:
 
 def artist_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return analytics.artist_name_variants(read_table(spark, root, "raw_tracks"))
+
+
+# ---- provider responses --------------------------------------------------------------
+
+_TRACK_OUT = {
+    "lastfm": ["run_date", "track_id", "track_name", "duration_ms", "explicit", "popularity",
+               "primary_artist_id", "primary_artist_name", "all_artist_ids", "source"],
+    "deezer": ["run_date", "track_id", "track_name", "duration_ms", "explicit", "popularity",
+               "album_id", "album_name", "album_type", "release_date", "preview_url",
+               "primary_artist_id", "primary_artist_name", "all_artist_ids", "source"],
+    "spotify": ["run_date", "track_id", "track_name", "duration_ms", "explicit", "popularity",
+                "track_number", "preview_url", "album_id", "album_name", "album_type",
+                "release_date", "primary_artist_id", "primary_artist_name", "all_artist_ids",
+                "source"],
+}
+_ARTIST_OUT = ["run_date", "artist_id", "artist_name", "genres", "popularity", "followers",
+               "image_url", "source"]
+
+
+def _records(spark: SparkSession, root: str) -> providers.ProviderRecords:
+    return providers.ProviderRecords(providers.unwrap(read_table(spark, root, "api_responses")))
+
+
+def unwrap_responses(spark: SparkSession, root: str) -> DataFrame:
+    """One row per listed item of each usable stored response."""
+    return providers.unwrap_responses(read_table(spark, root, "api_responses"))
+
+
+def response_health(spark: SparkSession, root: str) -> DataFrame:
+    """ok, empty and error responses and item counts per provider and endpoint."""
+    return providers.response_health(read_table(spark, root, "api_responses"))
+
+
+def repeated_fetches(spark: SparkSession, root: str) -> DataFrame:
+    """Requests fetched more than once and the outcome of their latest attempt."""
+    return providers.repeated_fetches(read_table(spark, root, "api_responses"))
+
+
+def lastfm_tracks(spark: SparkSession, root: str) -> DataFrame:
+    return _records(spark, root).lastfm_tracks.select(*_TRACK_OUT["lastfm"])
+
+
+def lastfm_artists(spark: SparkSession, root: str) -> DataFrame:
+    return _records(spark, root).lastfm_artists.select(*_ARTIST_OUT)
+
+
+def deezer_tracks(spark: SparkSession, root: str) -> DataFrame:
+    return _records(spark, root).deezer_tracks.select(*_TRACK_OUT["deezer"])
+
+
+def deezer_artists(spark: SparkSession, root: str) -> DataFrame:
+    return _records(spark, root).deezer_artists.select(*_ARTIST_OUT)
+
+
+def spotify_tracks(spark: SparkSession, root: str) -> DataFrame:
+    return _records(spark, root).spotify_tracks.select(*_TRACK_OUT["spotify"])
+
+
+def spotify_artist_ids(spark: SparkSession, root: str) -> DataFrame:
+    return _records(spark, root).spotify_artist_ids
+
+
+def spotify_artists(spark: SparkSession, root: str) -> DataFrame:
+    return _records(spark, root).spotify_artists.select(*_ARTIST_OUT)
+
+
+def spotify_features(spark: SparkSession, root: str) -> DataFrame:
+    return _records(spark, root).spotify_features.select(
+        "run_date", "track_id", *[n for n, _ in providers.AUDIO_FIELDS], "source")
+
+
+def placeholder_features(spark: SparkSession, root: str) -> DataFrame:
+    return _records(spark, root).placeholder_features.select(
+        "run_date", "track_id", "duration_ms", "source", "danceability", "energy", "tempo",
+        "mode", "bpm", "explicit", "rank")
+
+
+def check_min_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Per run day with Deezer responses: unique Deezer tracks and whether 50 were reached."""
+    responses = read_table(spark, root, "api_responses")
+    return providers.check_min_rows(responses, _records(spark, root).deezer_tracks)
+
+
+def ingest_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return providers.ingest_funnel(_records(spark, root))
+
+
+def deezer_feed_overlap(spark: SparkSession, root: str) -> DataFrame:
+    items = providers.unwrap(read_table(spark, root, "api_responses"))
+    return providers.deezer_feed_overlap(items)
