@@ -13,10 +13,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartflow.operators import analytics, dimension, marts, providers, quality, staging
+from chartflow.operators import analytics, dimension, marts, providers, quality, staging, upsert
+from chartflow.operators.dedupe import first_per_key
+from chartflow.plans import pipeline
 from chartflow.plans.model import Model
-from chartflow.schemas import RAW_TABLE_OF
+from chartflow.schemas import ENTITIES, RAW_TABLE_OF
 from chartflow.session import run_folder
+from chartflow.sources import landing, raw_store
+from chartflow.sources.raw_store import RawStore
 from chartflow.sources.tables import read_table
 from chartflow.sources.versioned import VersionedTable
 
@@ -392,3 +396,115 @@ def ingest_funnel(spark: SparkSession, root: str) -> DataFrame:
 def deezer_feed_overlap(spark: SparkSession, root: str) -> DataFrame:
     items = providers.unwrap(read_table(spark, root, "api_responses"))
     return providers.deezer_feed_overlap(items)
+
+
+# ---- landing, loading and publishing -------------------------------------------------
+
+def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """One row per element of each landing file, skipping slices with a malformed file."""
+    return landing.read_landed_files(read_table(spark, root, "landed_files"))
+
+
+def landing_file_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per run day and entity: files present, valid, empty, late, and whether the day loads."""
+    return landing.landing_file_audit(read_table(spark, root, "landed_files"))
+
+
+def load_raw_day(spark: SparkSession, root: str) -> DataFrame:
+    """Load every loadable landed day into fresh raw tables; records per day and entity."""
+    store = RawStore(spark, run_folder(spark, "raw"))
+    return raw_store.load_landed(store, read_table(spark, root, "landed_files"))
+
+
+def scan_raw_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Declare the stored raw tables if absent, then report rows and loads per day."""
+    names = raw_store.declare_source_tables(spark, root)
+    return analytics.scan_summary({e: spark.table(t) for e, t in names.items()})
+
+
+def _landable_records(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Unwrapped items are written once; every relation is derived from that copy."""
+    responses = read_table(spark, root, "api_responses")
+    pipeline.check_providers(responses)
+    items_path = run_folder(spark, "items")
+    providers.unwrap(responses).write.parquet(items_path)
+    records = providers.ProviderRecords(spark.read.parquet(items_path))
+    return responses, records
+
+
+def extract_provider_records(spark: SparkSession, root: str) -> DataFrame:
+    """Normalise every provider's responses, land the records as JSON, count per provider."""
+    responses, records = _landable_records(spark, root)
+    days = responses.select("run_date").distinct()
+    landing.land_records(pipeline.landable(responses, records), run_folder(spark, "landing"), days)
+    return pipeline.record_counts(records)
+
+
+def land_canonical_records(spark: SparkSession, root: str) -> DataFrame:
+    """Write each run day's canonical records as JSON folders; records written per slice."""
+    responses, records = _landable_records(spark, root)
+    days = responses.select("run_date").distinct()
+    out = run_folder(spark, "landing")
+    landing.land_records(pipeline.landable(responses, records), out, days)
+    parts = []
+    for entity in ENTITIES:
+        written = (landing.read_landing(spark, out, entity).groupBy("run_date")
+                   .agg(F.count(F.lit(1)).alias("records")))
+        parts.append(days.join(written, "run_date", "left").select(
+            F.lit(entity).alias("entity"), "run_date",
+            F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records")))
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
+def load_records_direct(spark: SparkSession, root: str) -> DataFrame:
+    """Load the normalised records straight into raw tables, with no landing file."""
+    responses, records = _landable_records(spark, root)
+    rows = pipeline.landable(responses, records).select("entity", "run_date", "record.*")
+    day_list = [r[0] for r in responses.select("run_date").distinct().collect()]
+    store = RawStore(spark, run_folder(spark, "raw"))
+    by_entity = {e: rows.filter(F.col("entity") == e) for e in ENTITIES}
+    return pipeline.load_records(store, by_entity["tracks"], by_entity["artists"],
+                                 by_entity["audio_features"], day_list)
+
+
+def upsert_tracks_by_day(spark: SparkSession, root: str, commit_every: int = 10) -> DataFrame:
+    """Upsert each run day's track records in day order into a track table."""
+    parsed = staging.parsed_tracks(read_table(spark, root, "raw_tracks")).filter(
+        F.col("track_id").isNotNull() & F.col("track_name").isNotNull())
+    batches = first_per_key(parsed, ["run_date", "track_id"], ["ingest_seq"]).select(
+        "track_id", "track_name", "primary_artist_name", "popularity", "source", "run_date")
+    folder = run_folder(spark, "upsert_tracks")
+    batches.write.partitionBy("run_date").parquet(f"{folder}/batches")
+    stored = spark.read.parquet(f"{folder}/batches")
+    upsert.require_unique_keys(stored, ["run_date", "track_id"])
+    days = [r[0] for r in stored.select("run_date").distinct().orderBy("run_date").collect()]
+    store = VersionedTable(spark, f"{folder}/tracks")
+    state = None
+    for i, day in enumerate(days):
+        incoming = stored.filter(F.col("run_date") == F.lit(day))
+        state = incoming if state is None else upsert.upsert_by_key(state, incoming, ["track_id"])
+        if (i + 1) % commit_every == 0 or i == len(days) - 1:
+            state = store.commit(state, applied_through=day)
+    return state.select("track_id", "track_name", "primary_artist_name", "popularity", "source",
+                        "run_date")
+
+
+def publish_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Publish staging views and stored dimension, fact and mart; rows per published table."""
+    tables = pipeline.publish(spark, Model(spark, root), run_folder(spark, "warehouse"))
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(name).alias("table_name"),
+        F.lit("view" if name.startswith("stg_") else "table").alias("kind"), "rows")
+        for name, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def run_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The whole daily transform with its quality suite; rows per produced relation."""
+    return pipeline.run_daily(spark, Model(spark, root), run_folder(spark, "warehouse"))

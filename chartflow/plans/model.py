@@ -21,11 +21,12 @@ class Model:
     """Lazy staging, dimension, fact and mart DataFrames over one data folder."""
 
     def __init__(self, spark: SparkSession, root: str, build_ts: dt.datetime | None = None,
-                 raw: dict[str, DataFrame] | None = None):
+                 raw: dict[str, DataFrame] | None = None, dim: DataFrame | None = None):
         self.spark = spark
         self.root = root
         self.build_ts = build_ts
         self._raw = raw or {}
+        self._dim = dim
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
@@ -50,8 +51,14 @@ class Model:
 
     @cached_property
     def dim_artists(self) -> DataFrame:
+        if self._dim is not None:
+            return self._dim
         return dimension.dim_artists_history(self.artist_snapshots, self.build_ts)
 
+    def with_dimension(self, dim: DataFrame) -> "Model":
+        """The same model reading a stored dimension instead of rebuilding it."""
+        return Model(self.spark, self.root, self.build_ts, raw=self._raw, dim=dim)
+
     @cached_property
     def fct_audio_features(self) -> DataFrame:
         return marts.fct_audio_features(self.stg_tracks, self.stg_audio_features,
