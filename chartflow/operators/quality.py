@@ -114,22 +114,26 @@ def check_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def check_relationship(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Child keys with no parent row: tracks without a current artist, features without a track."""
+def _relationship_orphans(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Orphan child rows per relationship, as one ``child_key`` column."""
     tracks = tables["stg_tracks"]
     current = tables["dim_artists"].filter(F.col("is_current")).select("artist_name_key")
-    fct_artist = (tracks.filter(F.col("artist_name_key").isNotNull())
-                  .join(current, "artist_name_key", "left_anti")
-                  .groupBy(F.col("artist_name_key").alias("child_key"))
-                  .agg(F.count(F.lit(1)).alias("orphan_rows"))
-                  .select(F.lit("fct_artist").alias("relationship"), "child_key", "orphan_rows"))
-    features_track = (tables["stg_audio_features"].filter(F.col("track_id").isNotNull())
-                      .join(tracks.select("track_id"), "track_id", "left_anti")
-                      .groupBy(F.col("track_id").alias("child_key"))
-                      .agg(F.count(F.lit(1)).alias("orphan_rows"))
-                      .select(F.lit("features_track").alias("relationship"), "child_key",
-                              "orphan_rows"))
-    return fct_artist.unionByName(features_track)
+    return {
+        "fct_artist": (tracks.filter(F.col("artist_name_key").isNotNull())
+                       .join(current, "artist_name_key", "left_anti")
+                       .select(F.col("artist_name_key").alias("child_key"))),
+        "features_track": (tables["stg_audio_features"].filter(F.col("track_id").isNotNull())
+                           .join(tracks.select("track_id"), "track_id", "left_anti")
+                           .select(F.col("track_id").alias("child_key"))),
+    }
+
+
+def check_relationship(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Child keys with no parent row: tracks without a current artist, features without a track."""
+    parts = [rows.groupBy("child_key").agg(F.count(F.lit(1)).alias("orphan_rows"))
+             .select(F.lit(name).alias("relationship"), "child_key", "orphan_rows")
+             for name, rows in _relationship_orphans(tables).items()]
+    return _union(parts)
 
 
 def check_catalogue(spark: SparkSession) -> DataFrame:
@@ -142,33 +146,60 @@ def check_catalogue(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "model string, check_type string, column_name string")
 
 
-def quality_report(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per check with its failure count; the run fails when any check fails."""
+def _model_counts(model: str, df: DataFrame) -> DataFrame | None:
+    """Not-null, range and accepted-value failure counts of one model in a single scan."""
+    checks = []
+    for m, columns in NOT_NULL:
+        if m == model:
+            checks += [("not_null", c, F.count_if(F.col(c).isNull())) for c in columns]
+    for m, c, low, high in RANGES:
+        if m == model:
+            v = F.col(c)
+            checks.append(("accepted_range", c, F.count_if(v.isNotNull() & ~v.between(low, high))))
+    for m, c, allowed in ACCEPTED:
+        if m == model:
+            v = F.col(c).cast("string")
+            checks.append(("accepted_values", c, F.count_if(v.isNotNull() & ~v.isin(allowed))))
+    if not checks:
+        return None
+    counts = df.agg(*[agg.alias(f"c{i}") for i, (_, _, agg) in enumerate(checks)])
+    pairs = ", ".join(f"'{kind}', '{c}', c{i}" for i, (kind, c, _) in enumerate(checks))
+    return counts.selectExpr(f"'{model}' AS model",
+                             f"stack({len(checks)}, {pairs}) AS (check_type, column_name, failures)")
+
+
+def failure_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Failure count per check: one scan per model, one grouping per key, one anti join per link."""
+    parts = [p for p in (_model_counts(m, df) for m, df in tables.items()) if p is not None]
+    for model, keys in UNIQUE:
+        df = tables[model]
+        cond = None
+        for k in keys:
+            c = F.col(k).isNotNull()
+            cond = c if cond is None else cond & c
+        dup = (df.filter(cond).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+               .agg(F.count_if(F.col("n") > 1).alias("failures")))
+        parts.append(dup.select(F.lit(model).alias("model"), F.lit("unique").alias("check_type"),
+                                F.lit(",".join(keys)).alias("column_name"), "failures"))
     rel_model = dict((r, m) for m, r in RELATIONSHIPS)
-    failures = _union([
-        check_not_null(tables).select("model", F.lit("not_null").alias("check_type"),
-                                      "column_name", "failures"),
-        check_unique(tables).groupBy("model", F.col("key_columns").alias("column_name"))
-        .agg(F.count(F.lit(1)).alias("failures"))
-        .select("model", F.lit("unique").alias("check_type"), "column_name", "failures"),
-        check_range(tables).groupBy("model", "column_name")
-        .agg(F.count(F.lit(1)).alias("failures"))
-        .select("model", F.lit("accepted_range").alias("check_type"), "column_name", "failures"),
-        check_values(tables).groupBy("model", "column_name")
-        .agg(F.sum("rows").alias("failures"))
-        .select("model", F.lit("accepted_values").alias("check_type"), "column_name",
-                "failures"),
-        check_relationship(tables).groupBy("relationship")
-        .agg(F.sum("orphan_rows").alias("failures"))
-        .select(F.create_map(*[x for r, m in rel_model.items() for x in (F.lit(r), F.lit(m))])
-                [F.col("relationship")].alias("model"),
-                F.lit("relationship").alias("check_type"),
-                F.col("relationship").alias("column_name"), "failures"),
-    ])
+    for relationship, rows in _relationship_orphans(tables).items():
+        parts.append(rows.agg(F.count(F.lit(1)).alias("failures")).select(
+            F.lit(rel_model[relationship]).alias("model"),
+            F.lit("relationship").alias("check_type"),
+            F.lit(relationship).alias("column_name"), "failures"))
+    return _union(parts)
+
+
+def quality_report(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per check with its failure count; the run fails when any check fails.
+
+    Failures count violating rows for not-null, range and relationship checks,
+    duplicated values for uniqueness, and rows holding unaccepted values.
+    """
     keys = ["model", "check_type", "column_name"]
+    counts = failure_counts(tables)
     report = (check_catalogue(spark)
-              .join(F.broadcast(failures.groupBy(*keys).agg(F.sum("failures").alias("failures"))),
-                    keys, "left")
+              .join(F.broadcast(counts), keys, "left")
               .select(*keys, F.coalesce(F.col("failures"), F.lit(0)).cast("long")
                       .alias("failures")))
     return report.withColumn("passed", F.col("failures") == 0)

@@ -46,10 +46,15 @@ REQUIRED_FIELDS = {
 
 
 def parse_records(raw: DataFrame, schema, keep_raw: bool = False) -> DataFrame:
-    """Flatten ``raw_data`` into the record's fields next to the load columns."""
-    rec = F.from_json(F.col("raw_data"), schema).alias("r")
+    """Flatten ``raw_data`` into the record's fields next to the load columns.
+
+    The parsed record is produced by a generator (``inline`` of a one-element
+    array), so filters on its fields stay above it: each JSON text is parsed
+    once, instead of once more for every field a filter tests.
+    """
     extra = ["raw_data"] if keep_raw else []
-    return raw.select(rec, *RAW_META, *extra).select("r.*", *RAW_META, *extra)
+    return raw.select(F.inline(F.array(F.from_json(F.col("raw_data"), schema))),
+                      *RAW_META, *extra)
 
 
 def _keep_required(df: DataFrame, entity: str) -> DataFrame:

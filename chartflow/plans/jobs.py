@@ -21,6 +21,7 @@ from chartflow.schemas import ENTITIES, RAW_TABLE_OF
 from chartflow.session import run_folder
 from chartflow.sources import landing, raw_store
 from chartflow.sources.raw_store import RawStore
+from chartflow.sources.scratch import stage
 from chartflow.sources.tables import read_table
 from chartflow.sources.versioned import VersionedTable
 
@@ -140,28 +141,38 @@ def most_played_tracks(spark: SparkSession, root: str) -> DataFrame:
 # ---- quality -------------------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_not_null(Model(spark, root).tables())
+    return quality.check_not_null(_checked_tables(spark, root))
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_unique(Model(spark, root).tables())
+    return quality.check_unique(_checked_tables(spark, root))
 
 
 def check_range(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_range(Model(spark, root).tables())
+    return quality.check_range(_checked_tables(spark, root))
 
 
 def check_values(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_values(Model(spark, root).tables())
+    return quality.check_values(_checked_tables(spark, root))
 
 
 def check_relationship(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_relationship(Model(spark, root).tables())
+    return quality.check_relationship(_checked_tables(spark, root))
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The whole check suite, one row per check."""
-    return quality.quality_report(spark, Model(spark, root).tables())
+    return quality.quality_report(spark, _checked_tables(spark, root))
+
+
+def _checked_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The six checked relations, each computed once and stored."""
+    model = Model(spark, root).materialised()
+    tables = model.tables()
+    tables["fct_audio_features"] = stage(tables["fct_audio_features"], "fct_audio_features")
+    tables["mart_audio_trends"] = marts.mart_audio_trends(
+        marts.latest_run(tables["fct_audio_features"]))
+    return tables
 
 
 
@@ -325,8 +336,14 @@ _ARTIST_OUT = ["run_date", "artist_id", "artist_name", "genres", "popularity", "
                "image_url", "source"]
 
 
-def _records(spark: SparkSession, root: str) -> providers.ProviderRecords:
-    return providers.ProviderRecords(providers.unwrap(read_table(spark, root, "api_responses")))
+def _records(spark: SparkSession, root: str, shared: bool = False) -> providers.ProviderRecords:
+    """Every provider relation over the unwrapped responses.
+
+    With ``shared`` the unwrapped items are stored once first, for jobs that
+    derive many relations from them.
+    """
+    items = providers.unwrap(read_table(spark, root, "api_responses"))
+    return providers.ProviderRecords(stage(items, "items") if shared else items)
 
 
 def unwrap_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -390,7 +407,7 @@ def check_min_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_funnel(spark: SparkSession, root: str) -> DataFrame:
-    return providers.ingest_funnel(_records(spark, root))
+    return providers.ingest_funnel(_records(spark, root, shared=True))
 
 
 def deezer_feed_overlap(spark: SparkSession, root: str) -> DataFrame:
@@ -426,9 +443,7 @@ def _landable_records(spark: SparkSession, root: str) -> tuple[DataFrame, DataFr
     """Unwrapped items are written once; every relation is derived from that copy."""
     responses = read_table(spark, root, "api_responses")
     pipeline.check_providers(responses)
-    items_path = run_folder(spark, "items")
-    providers.unwrap(responses).write.parquet(items_path)
-    records = providers.ProviderRecords(spark.read.parquet(items_path))
+    records = providers.ProviderRecords(stage(providers.unwrap(responses), "items"))
     return responses, records
 
 
@@ -507,4 +522,5 @@ def publish_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def run_daily(spark: SparkSession, root: str) -> DataFrame:
     """The whole daily transform with its quality suite; rows per produced relation."""
-    return pipeline.run_daily(spark, Model(spark, root), run_folder(spark, "warehouse"))
+    return pipeline.run_daily(spark, Model(spark, root).materialised(),
+                              run_folder(spark, "warehouse"))

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from chartflow.operators import dimension, marts, staging
+from chartflow.sources.scratch import stage
 from chartflow.sources.tables import read_table
 
 
@@ -68,6 +69,21 @@ class Model:
     def latest_run(self) -> DataFrame:
         return marts.latest_run(self.fct_audio_features)
 
+    def materialised(self) -> "Model":
+        """The same model with staging and the dimension computed and stored once.
+
+        A run that reads staging many times (the check suite, the fact and
+        the mart) then scans the stored rows instead of parsing raw JSON again
+        for every reader. They are written under the session's shared folder,
+        so they survive the loss of an executor.
+        """
+        m = Model(self.spark, self.root, self.build_ts, raw=self._raw)
+        m.stg_tracks = stage(self.stg_tracks, "stg_tracks")
+        m.stg_artists = stage(self.stg_artists, "stg_artists")
+        m.stg_audio_features = stage(self.stg_audio_features, "stg_audio_features")
+        m._dim = stage(self.dim_artists, "dim_artists")
+        return m
+
     def tables(self) -> dict[str, DataFrame]:
         """The published relations by model name, as the quality suite reads them."""
         return {
