@@ -7,7 +7,7 @@ build-time column are stated without it.
 
 from __future__ import annotations
 
-from chartflow.operators import dimension_sql, marts_sql, staging_sql
+from chartflow.operators import analytics_sql, dimension_sql, marts_sql, staging_sql
 
 ORACLES = {
     "stg_tracks": staging_sql.STG_TRACKS_SQL,
@@ -30,6 +30,18 @@ ORACLES = {
     "mart_audio_trends": marts_sql.MART_AUDIO_TRENDS_SQL,
     "top_artists_by_listeners": marts_sql.TOP_ARTISTS_BY_LISTENERS_SQL,
     "most_played_tracks": marts_sql.MOST_PLAYED_TRACKS_SQL,
+    "track_play_history": analytics_sql.TRACK_PLAY_HISTORY_SQL,
+    "chart_entries_exits": analytics_sql.CHART_ENTRIES_EXITS_SQL,
+    "repeated_raw_rows": analytics_sql.REPEATED_RAW_ROWS_SQL,
+    "late_loaded_days": analytics_sql.LATE_LOADED_DAYS_SQL,
+    "run_summary": analytics_sql.RUN_SUMMARY_SQL,
+    "scan_raw_tables": analytics_sql.SCAN_RAW_TABLES_SQL,
+    "release_date_audit": analytics_sql.RELEASE_DATE_AUDIT_SQL,
+    "artist_id_bridge": analytics_sql.ARTIST_ID_BRIDGE_SQL,
+    "artist_name_variants": analytics_sql.ARTIST_NAME_VARIANTS_SQL,
+    "track_artist_as_of": analytics_sql.TRACK_ARTIST_AS_OF_SQL,
+    "genre_share_by_day": analytics_sql.GENRE_SHARE_BY_DAY_SQL,
+    "upsert_tracks_by_day": analytics_sql.UPSERT_TRACKS_BY_DAY_SQL,
 }
 
 # Relations whose stored form carries a build-time column the statements leave out.
