@@ -7,7 +7,9 @@ build-time column are stated without it.
 
 from __future__ import annotations
 
-from chartflow.operators import analytics_sql, dimension_sql, marts_sql, staging_sql
+from chartflow.operators import (analytics_sql, dimension_sql, marts_sql, providers_sql,
+                                 staging_sql)
+from chartflow.sources import landing_sql
 
 ORACLES = {
     "stg_tracks": staging_sql.STG_TRACKS_SQL,
@@ -42,6 +44,28 @@ ORACLES = {
     "track_artist_as_of": analytics_sql.TRACK_ARTIST_AS_OF_SQL,
     "genre_share_by_day": analytics_sql.GENRE_SHARE_BY_DAY_SQL,
     "upsert_tracks_by_day": analytics_sql.UPSERT_TRACKS_BY_DAY_SQL,
+    "response_health": providers_sql.RESPONSE_HEALTH_SQL,
+    "repeated_fetches": providers_sql.REPEATED_FETCHES_SQL,
+    "lastfm_tracks": providers_sql.LASTFM_TRACKS_SQL,
+    "lastfm_artists": providers_sql.LASTFM_ARTISTS_SQL,
+    "deezer_tracks": providers_sql.DEEZER_TRACKS_SQL,
+    "deezer_artists": providers_sql.DEEZER_ARTISTS_SQL,
+    "spotify_tracks": providers_sql.SPOTIFY_TRACKS_SQL,
+    "spotify_artist_ids": providers_sql.SPOTIFY_ARTIST_IDS_SQL,
+    "spotify_artists": providers_sql.SPOTIFY_ARTISTS_SQL,
+    "spotify_features": providers_sql.SPOTIFY_FEATURES_SQL,
+    "placeholder_features": providers_sql.PLACEHOLDER_FEATURES_SQL,
+    "check_min_rows": providers_sql.CHECK_MIN_ROWS_SQL,
+    "deezer_feed_overlap": providers_sql.DEEZER_FEED_OVERLAP_SQL,
+    "landing_file_audit": landing_sql.LANDING_FILE_AUDIT_SQL,
+    "load_raw_day": landing_sql.LOAD_RAW_DAY_SQL,
+    "ingest_new_days_stream": landing_sql.LOADED_DAYS_SQL,
+}
+
+# Queries returning JSON text: compared after parsing, since key order and spacing are free.
+JSON_ORACLES = {
+    "unwrap_responses": (providers_sql.UNWRAP_RESPONSES_SQL, "item"),
+    "read_landed_files": (landing_sql.READ_LANDED_FILES_SQL, "record"),
 }
 
 # Relations whose stored form carries a build-time column the statements leave out.

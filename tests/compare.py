@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 from collections import Counter
@@ -49,10 +50,31 @@ def normalised(rows):
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
-def assert_same(df, sql: str, folder: str, columns: list[str] | None = None):
+def _numbers_as_values(v):
+    """JSON numbers compare by value: 120.0 and 120 are the same number."""
+    if isinstance(v, float) and v.is_integer():
+        return int(v)
+    if isinstance(v, list):
+        return [_numbers_as_values(x) for x in v]
+    if isinstance(v, dict):
+        return {k: _numbers_as_values(x) for k, x in v.items()}
+    return v
+
+
+def _json_canonical(rows, columns, json_column):
+    if json_column is None:
+        return rows
+    i = columns.index(json_column)
+    return [tuple(json.dumps(_numbers_as_values(json.loads(v)), sort_keys=True)
+                  if k == i and v is not None else v for k, v in enumerate(r)) for r in rows]
+
+
+def assert_same(df, sql: str, folder: str, columns: list[str] | None = None,
+                json_column: str | None = None):
     columns = columns or df.columns
-    got = normalised([tuple(r[c] for c in columns) for r in df.select(*columns).collect()])
-    want = normalised(duckdb_rows(sql, folder, columns))
+    got_rows = [tuple(r[c] for c in columns) for r in df.select(*columns).collect()]
+    got = normalised(_json_canonical(got_rows, columns, json_column))
+    want = normalised(_json_canonical(duckdb_rows(sql, folder, columns), columns, json_column))
     missing = want - got
     extra = got - want
     assert not missing and not extra, (
