@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from chartflow.operators import (analytics_sql, dimension_sql, marts_sql, providers_sql,
                                  staging_sql)
+from chartflow.operators import quality_sql
+from chartflow.plans import pipeline_sql
 from chartflow.sources import landing_sql
 
 ORACLES = {
@@ -60,6 +62,18 @@ ORACLES = {
     "landing_file_audit": landing_sql.LANDING_FILE_AUDIT_SQL,
     "load_raw_day": landing_sql.LOAD_RAW_DAY_SQL,
     "ingest_new_days_stream": landing_sql.LOADED_DAYS_SQL,
+    "check_not_null": quality_sql.CHECK_NOT_NULL_SQL,
+    "check_unique": quality_sql.CHECK_UNIQUE_SQL,
+    "check_range": quality_sql.CHECK_RANGE_SQL,
+    "check_values": quality_sql.CHECK_VALUES_SQL,
+    "check_relationship": quality_sql.CHECK_RELATIONSHIP_SQL,
+    "quality_report": quality_sql.QUALITY_REPORT_SQL,
+    "extract_provider_records": pipeline_sql.EXTRACT_PROVIDER_RECORDS_SQL,
+    "land_canonical_records": pipeline_sql.LAND_CANONICAL_RECORDS_SQL,
+    "load_records_direct": pipeline_sql.LOAD_RECORDS_DIRECT_SQL,
+    "stg_tracks_stream": pipeline_sql.STG_TRACKS_STREAM_SQL,
+    "run_daily": pipeline_sql.RUN_DAILY_SQL,
+    "dim_artists_initial": pipeline_sql.DIM_ARTISTS_INITIAL_SQL,
 }
 
 # Queries returning JSON text: compared after parsing, since key order and spacing are free.
@@ -69,4 +83,4 @@ JSON_ORACLES = {
 }
 
 # Relations whose stored form carries a build-time column the statements leave out.
-WITH_BUILD_TIME = {"dim_artists_history", "fct_audio_features"}
+WITH_BUILD_TIME = {"dim_artists_history", "dim_artists_initial", "fct_audio_features"}

@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartflow.operators import providers, quality
 from chartflow.operators.marts import latest_run, mart_audio_trends
+from chartflow.operators.sequence import dense_positions
 from chartflow.plans.model import Model
 from chartflow.schemas import RECORDS
 from chartflow.sources.raw_store import RawStore, load_time
@@ -72,10 +73,11 @@ def canonical_records(records: providers.ProviderRecords) -> DataFrame:
 
 
 def with_ingest_seq(records: DataFrame) -> DataFrame:
-    """Number records 0, 1, ... per (entity, run day) in arrival order."""
-    rank = Window.partitionBy("entity", "run_date").orderBy("arrival")
-    seq = (F.row_number().over(rank) - 1).cast("long")
-    return records.withColumn("record", F.col("record").withField("ingest_seq", seq))
+    """Number records 0, 1, ... per (entity, run day) in arrival order, without
+    gathering a day in one task."""
+    ranked = dense_positions(records, ["entity", "run_date"], ["arrival"], "_seq")
+    return (ranked.withColumn("record", F.col("record").withField("ingest_seq", F.col("_seq")))
+            .drop("_seq"))
 
 
 def blocked_deezer_days(responses: DataFrame, records: providers.ProviderRecords) -> DataFrame:
@@ -122,7 +124,6 @@ def load_records(store: RawStore, tracks: DataFrame, artists: DataFrame, feature
             - set(df.columns)
         if missing:
             raise ValueError(f"{entity} lacks fields {sorted(missing)}")
-    counts = []
     for entity, df in relations.items():
         fields = [f.name for f in RECORDS[entity].fields]
         rows = df.select(
@@ -130,13 +131,13 @@ def load_records(store: RawStore, tracks: DataFrame, artists: DataFrame, feature
             F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("raw_data"),
             load_time(ts).alias("loaded_at"), F.col("ingest_seq").cast("long"))
         store.replace_days(entity, rows, days)
-        counts.append(store.read(entity).filter(F.col("run_date").isin(days))
-                      .groupBy("run_date").agg(F.count(F.lit(1)).alias("records"))
-                      .select("run_date", F.lit(entity).alias("entity"), "records"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    spark = store.spark
+    grid = (spark.createDataFrame([(d,) for d in days], "run_date date")
+            .select("run_date", F.explode(F.array(*[F.lit(e) for e in relations])).alias("entity")))
+    stored = store.counts().filter(F.col("run_date").isin(days))
+    return (grid.join(stored, ["run_date", "entity"], "left")
+            .select("run_date", "entity",
+                    F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records")))
 
 
 def publish(spark: SparkSession, model: Model, warehouse: str) -> dict[str, DataFrame]:

@@ -84,3 +84,16 @@ def test_upsert_replaces_matching_keys_and_rejects_repeats(spark):
         ("a", 1), ("b", 2), ("c", 2)]
     with pytest.raises(ValueError):
         upsert.require_unique_keys(incoming.unionByName(incoming), ["k"])
+
+
+def test_dense_positions_match_row_number(spark):
+    from pyspark.sql import Window
+
+    from chartflow.operators.sequence import dense_positions
+
+    df = spark.range(0, 5000).select(
+        (F.col("id") % 3).alias("g"), ((F.col("id") * 7919) % 5000).alias("o"))
+    got = dense_positions(df, ["g"], ["o"], "pos", partitions=7)
+    want = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy("o")) - 1)
+    assert sorted(tuple(r) for r in got.select("g", "o", "pos").collect()) == sorted(
+        tuple(r) for r in want.select("g", "o", "pos").collect())
