@@ -127,7 +127,7 @@ SELECT run_date, track_id, track_name, duration_ms, explicit, popularity, primar
 FROM ({LASTFM_TRACKS_ROWS_SQL})
 """
 
-LASTFM_ARTISTS_SQL = f"""
+LASTFM_ARTISTS_KEPT_SQL = f"""
 WITH chart AS (
   SELECT run_date, 0 AS part, {_ORDER},
     coalesce(nullif({_strip("item->>'$.mbid'")}, ''),
@@ -147,7 +147,8 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY run_date, artist_id
                                         ORDER BY part, {_ORDER}) AS rk
            FROM allrows WHERE artist_id IS NOT NULL AND artist_id <> '')
 SELECT run_date, artist_id, artist_name, []::VARCHAR[] AS genres, popularity::BIGINT AS popularity,
-       followers::BIGINT AS followers, NULL::VARCHAR AS image_url, 'lastfm' AS source
+       followers::BIGINT AS followers, NULL::VARCHAR AS image_url, 'lastfm' AS source,
+       part = 0 AS from_chart
 FROM ranked WHERE rk = 1
 """
 
@@ -292,3 +293,53 @@ SELECT per.run_date, per.endpoint, per.items, per.unique_tracks,
        count(*) FILTER (WHERE ids.endpoint <> ids.first_endpoint) AS shadowed
 FROM per JOIN ids USING (run_date, endpoint) GROUP BY ALL
 """
+
+
+LASTFM_ARTISTS_SQL = f"""
+SELECT run_date, artist_id, artist_name, genres, popularity, followers, image_url, source
+FROM ({LASTFM_ARTISTS_KEPT_SQL})
+"""
+
+INGEST_FUNNEL_SQL = f"""
+WITH i AS (SELECT *, CASE
+    WHEN provider = 'lastfm' AND endpoint = 'chart.gettoptracks' THEN 'tracks'
+    WHEN provider = 'lastfm' AND endpoint = 'chart.gettopartists' THEN 'artists'
+    WHEN provider = 'deezer' THEN 'tracks'
+    WHEN provider = 'spotify' AND endpoint IN ('search', 'playlist') THEN 'tracks'
+    WHEN provider = 'spotify' AND endpoint = 'artists' THEN 'artists'
+    WHEN provider = 'spotify' AND endpoint = 'audio_features' THEN 'audio_features' END AS entity
+  FROM ({ITEMS_SQL})),
+raw AS (SELECT run_date, provider, entity, count(*) AS raw_items FROM i
+        WHERE entity IS NOT NULL GROUP BY ALL),
+valid AS (
+  SELECT run_date, 'lastfm' AS provider, 'tracks' AS entity, count(*) AS n
+  FROM ({_LASTFM_TRACK_ROWS}) WHERE track_id <> '' GROUP BY ALL
+  UNION ALL SELECT run_date, 'lastfm', 'artists', count(*) FROM i
+  WHERE provider = 'lastfm' AND endpoint = 'chart.gettopartists' GROUP BY ALL
+  UNION ALL SELECT run_date, 'deezer', 'tracks', count(*) FROM ({_DEEZER_VALID}) GROUP BY ALL
+  UNION ALL SELECT run_date, 'spotify', 'tracks', count(*) FROM ({_SPOTIFY_VALID}) GROUP BY ALL
+  UNION ALL SELECT i.run_date, 'spotify', 'artists', count(*) FROM i
+  WHERE i.provider = 'spotify' AND i.endpoint = 'artists' AND EXISTS (
+    SELECT 1 FROM ({SPOTIFY_ARTIST_IDS_SQL}) w
+    WHERE w.run_date = i.run_date AND w.artist_id = i.item->>'$.id') GROUP BY ALL
+  UNION ALL SELECT i.run_date, 'spotify', 'audio_features', count(*) FROM i
+  WHERE i.provider = 'spotify' AND i.endpoint = 'audio_features' AND EXISTS (
+    SELECT 1 FROM ({SPOTIFY_TRACKS_ROWS_SQL}) t
+    WHERE t.run_date = i.run_date AND t.track_id = i.item->>'$.id') GROUP BY ALL
+),
+uniq AS (
+  SELECT run_date, 'lastfm' AS provider, 'tracks' AS entity, count(*) AS n
+  FROM ({LASTFM_TRACKS_ROWS_SQL}) GROUP BY ALL
+  UNION ALL SELECT run_date, 'lastfm', 'artists', count(*) FROM ({LASTFM_ARTISTS_KEPT_SQL})
+  WHERE from_chart GROUP BY ALL
+  UNION ALL SELECT run_date, 'deezer', 'tracks', count(*) FROM ({DEEZER_TRACKS_ROWS_SQL}) GROUP BY ALL
+  UNION ALL SELECT run_date, 'spotify', 'tracks', count(*) FROM ({SPOTIFY_TRACKS_ROWS_SQL}) GROUP BY ALL
+  UNION ALL SELECT run_date, 'spotify', 'artists', count(*) FROM ({SPOTIFY_ARTISTS_SQL}) GROUP BY ALL
+  UNION ALL SELECT run_date, 'spotify', 'audio_features', count(*) FROM ({SPOTIFY_FEATURES_SQL})
+  GROUP BY ALL
+)
+SELECT r.run_date, r.provider, r.entity, r.raw_items, coalesce(v.n, 0) AS valid_items,
+       coalesce(u.n, 0) AS unique_records
+FROM raw r LEFT JOIN valid v USING (run_date, provider, entity)
+LEFT JOIN uniq u USING (run_date, provider, entity)
+"""

@@ -59,6 +59,7 @@ ORACLES = {
     "placeholder_features": providers_sql.PLACEHOLDER_FEATURES_SQL,
     "check_min_rows": providers_sql.CHECK_MIN_ROWS_SQL,
     "deezer_feed_overlap": providers_sql.DEEZER_FEED_OVERLAP_SQL,
+    "ingest_funnel": providers_sql.INGEST_FUNNEL_SQL,
     "landing_file_audit": landing_sql.LANDING_FILE_AUDIT_SQL,
     "load_raw_day": landing_sql.LOAD_RAW_DAY_SQL,
     "ingest_new_days_stream": landing_sql.LOADED_DAYS_SQL,
