@@ -200,7 +200,8 @@ def genre_share_by_day(raw_tracks: DataFrame, dim: DataFrame) -> DataFrame:
     daily = (daily_tracks(raw_tracks)
              .select("track_id", "run_date",
                      X.name_key("primary_artist_name").alias("artist_name_key")))
-    matched = join_as_of(daily, dim, "run_date", ["primary_genre"])
+    newest = raw_tracks.select(F.max("run_date")).scalar()
+    matched = join_as_of(daily, dim, "run_date", ["primary_genre"], newest)
     counts = (matched.groupBy("run_date",
                               F.coalesce(F.col("primary_genre"), F.lit("No Artist")).alias("genre"))
               .agg(F.countDistinct("track_id").alias("tracks")))

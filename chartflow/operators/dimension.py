@@ -151,9 +151,16 @@ def version_days(dim: DataFrame, last_day: Column) -> DataFrame:
     return dim.select("*", F.explode(F.sequence(F.col("valid_from"), end)).alias("_day"))
 
 
-def join_as_of(facts: DataFrame, dim: DataFrame, day_col: str, columns: list[str]) -> DataFrame:
-    """Left-join each fact row to the version valid on its ``day_col`` by name key."""
-    last_day = facts.select(F.max(day_col)).scalar()
+def join_as_of(facts: DataFrame, dim: DataFrame, day_col: str, columns: list[str],
+               last_day: Column | None = None) -> DataFrame:
+    """Left-join each fact row to the version valid on its ``day_col`` by name key.
+
+    ``last_day`` bounds the days of open versions; it must be on or after the
+    newest fact day (a cheap bound such as the newest day of the source table
+    avoids recomputing the facts), and defaults to the facts' own maximum.
+    """
+    if last_day is None:
+        last_day = facts.select(F.max(day_col)).scalar()
     days = version_days(dim, last_day).select(
         F.col("artist_name_key").alias("_key"), F.col("_day"), *columns)
     cond = (facts["artist_name_key"] == days["_key"]) & (facts[day_col] == days["_day"])

@@ -257,8 +257,10 @@ def track_artist_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Each staged track with the artist version valid on its run day."""
     model = Model(spark, root)
     tracks = model.stg_tracks.select("track_id", "run_date", "artist_name_key")
+    newest = model.raw("raw_tracks").select(F.max("run_date")).scalar()
     return dimension.join_as_of(tracks, model.dim_artists, "run_date",
-                                ["artist_surrogate_key", "listener_count", "follower_count"])
+                                ["artist_surrogate_key", "listener_count", "follower_count"],
+                                newest)
 
 
 def genre_share_by_day(spark: SparkSession, root: str) -> DataFrame:

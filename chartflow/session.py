@@ -13,15 +13,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: adaptive execution re-plans joins at run time
-# (broadcast only when the measured side is small, split skewed partitions),
-# timestamps stay in UTC, and the web UI stays off.
+# Settings every job relies on: adaptive execution re-plans joins at run time,
+# broadcasting a side only when its measured shuffle output is under 64 MB (never
+# from planner estimates, which are unreliable for exploded or filtered
+# relations) and splitting skewed partitions; timestamps stay in UTC, and the
+# web UI stays off.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
