@@ -97,3 +97,18 @@ def test_dense_positions_match_row_number(spark):
     want = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy("o")) - 1)
     assert sorted(tuple(r) for r in got.select("g", "o", "pos").collect()) == sorted(
         tuple(r) for r in want.select("g", "o", "pos").collect())
+
+
+def test_loading_one_day_keeps_other_days_under_static_overwrite_setting(spark):
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "static")
+    try:
+        store = RawStore(spark, run_folder(spark, "test_raw"))
+        load_landed(store, landed(spark, day_files(D1))).collect()
+        load_landed(store, landed(spark, day_files(D2))).collect()
+        assert [(d, e) for d, e, _ in counts(store)] == [
+            (D1, "artists"), (D1, "tracks"), (D2, "artists"), (D2, "tracks")]
+        assert spark.conf.get(key) == "static"
+    finally:
+        spark.conf.set(key, previous)
