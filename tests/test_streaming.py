@@ -99,3 +99,20 @@ def test_stream_staging_equals_batch_staging_in_any_arrival_order(spark):
     got = sorted(tuple(r) for r in staging.staged_tracks(table).select(*cols).collect())
     want = sorted(tuple(r) for r in stg_tracks(raw).select(*cols).collect())
     assert got == want and len(got) == 2
+
+
+def test_batch_rewrites_only_its_buckets_and_replays_cleanly(spark):
+    t0 = dt.datetime(2024, 6, 1, 8)
+    first = spark.createDataFrame([raw_track(D1, i, t0, f"t{i}", i) for i in range(40)], RAW_TABLE)
+    state = staging.BucketedState(spark, run_folder(spark, "test_buckets"), buckets=8)
+    staging.merge_batch(state, first)
+    files_before = {f for f in state.read().inputFiles()}
+    later = spark.createDataFrame([raw_track(D2, 0, t0 + dt.timedelta(days=1), "t3", 99)], RAW_TABLE)
+    staging.merge_batch(state, later)
+    staging.merge_batch(state, later)
+    bucket = state.read().filter(F.col("track_id") == "t3").select("bucket").first()[0]
+    files_after = {f for f in state.read().inputFiles()}
+    kept = {f for f in files_before if f"bucket={bucket}/" not in f}
+    assert kept <= files_after and len(files_after - kept) >= 1
+    rows = {r.track_id: r.play_count for r in staging.staged_tracks(state).collect()}
+    assert len(rows) == 40 and rows["t3"] == 99 and rows["t4"] == 4
