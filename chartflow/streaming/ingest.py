@@ -26,20 +26,27 @@ from chartflow.sources.raw_store import RAW_COLUMNS, RawStore, load_landed
 EMPTY_RAW = RAW_COLUMNS.lower()
 
 
-def seen_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every landing file seen so far, one row per path (its latest version)."""
-    seen = spark.read.schema(LANDED_FILES).parquet(folder)
+def seen_files(spark: SparkSession, folder: str, days: list) -> DataFrame:
+    """Every landing file of ``days`` seen so far, one row per path (its latest version).
+
+    The record of seen files is partitioned by run day, so only the folders
+    of ``days`` are read: a batch's work follows the days it touched, not the
+    whole history of the stream. A landing file belongs to one run day, so
+    filtering by day before keeping each path's latest version is exact.
+    """
+    seen = spark.read.schema(LANDED_FILES).parquet(folder).filter(F.col("run_date").isin(days))
     return first_per_key(seen, ["file_path"], [F.col("modified_at").desc()])
 
 
 def reload_days(store: RawStore, seen_folder: str, batch: DataFrame) -> None:
     """Record the batch's files, then reload every run day the batch touched."""
     spark = batch.sparkSession
-    batch.select(*LANDED_FILES.fieldNames()).write.mode("append").parquet(seen_folder)
+    (batch.select(*LANDED_FILES.fieldNames()).write.mode("append")
+     .partitionBy("run_date").parquet(seen_folder))
     touched = [r[0] for r in batch.select("run_date").distinct().collect()]
     if not touched:
         return
-    files = seen_files(spark, seen_folder).filter(F.col("run_date").isin(touched))
+    files = seen_files(spark, seen_folder, touched)
     load_landed(store, files)
     loadable = {r[0] for r in loadable_days(files).filter("loadable").collect()}
     cleared = sorted(set(touched) - loadable)
