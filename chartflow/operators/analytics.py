@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from chartflow.functions import expressions as X
 from chartflow.operators.dedupe import first_per_key
 from chartflow.operators.dimension import join_as_of
+from chartflow.operators.joins import join_null_safe
+from chartflow.operators.sequence import dense_positions
 from chartflow.operators.staging import parsed_tracks
 
 
@@ -221,3 +223,46 @@ def artist_version_counts(dim: DataFrame) -> DataFrame:
         F.min("valid_from").alias("first_seen"),
         F.min_by("listener_count", "valid_from").alias("first_listeners"),
         F.max(F.when(F.col("is_current"), F.col("listener_count"))).alias("current_listeners"))
+
+
+def exact_medians(rows: DataFrame, groups: list[str], value: str, tiebreak: list[str]) -> DataFrame:
+    """Exact median of ``value`` per group (the mean of the two middle values when even).
+
+    Rows get dense positions in value order within their group (range
+    partitioned, so a group holding a third of all rows still spreads over
+    many tasks); the one or two middle positions of each group are then picked
+    by an equi-join on (group, position), never by gathering a group.
+    ``tiebreak`` columns make the order total. NULL values are left out.
+    """
+    kept = rows.filter(F.col(value).isNotNull()).select(*groups, value, *tiebreak)
+    ranked = dense_positions(kept, groups, [value, *tiebreak], "_pos")
+    sizes = ranked.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
+    middle = sizes.select(*groups, F.explode(F.array_distinct(F.array(
+        F.floor((F.col("_n") - 1) / 2).cast("long"),
+        F.ceil((F.col("_n") - 1) / 2).cast("long")))).alias("_pos"))
+    picked = join_null_safe(ranked, middle, [*groups, "_pos"], "left_semi")
+    return picked.groupBy(*groups).agg(F.avg(F.col(value).cast("double")).alias(f"median_{value}"))
+
+
+def weekly_chart_summary(raw_tracks: DataFrame) -> DataFrame:
+    """Per chart week (Monday start) and source: charted tracks, new tracks, chart rows, median plays.
+
+    A chart row is a track's record on one run day. A track is new in the
+    week of its first run day for that source. The median is exact, over the
+    week's chart rows with a play count (``popularity`` as the provider sends it).
+    """
+    daily = daily_tracks(raw_tracks).select(
+        "track_id", "run_date", "source", F.col("popularity").alias("play_count"),
+        F.to_date(F.date_trunc("week", F.col("run_date"))).alias("week_start"))
+    keys = ["week_start", "source"]
+    charted = (daily.groupBy(*keys).agg(F.count(F.lit(1)).alias("chart_rows"),
+                                        F.countDistinct("track_id").alias("charted_tracks")))
+    first_day = daily.groupBy("source", "track_id").agg(F.min("run_date").alias("_first"))
+    new = (first_day.groupBy(F.to_date(F.date_trunc("week", F.col("_first"))).alias("week_start"),
+                             "source")
+           .agg(F.count(F.lit(1)).alias("new_tracks")))
+    medians = exact_medians(daily, keys, "play_count", ["track_id", "run_date"])
+    joined = join_null_safe(join_null_safe(charted, new, keys, "left"), medians, keys, "left")
+    return joined.select(*keys, "charted_tracks",
+                         F.coalesce(F.col("new_tracks"), F.lit(0)).cast("long").alias("new_tracks"),
+                         "chart_rows", "median_play_count")

@@ -36,6 +36,27 @@ LEFT JOIN stay st ON st.run_date = d.run_date
 LEFT JOIN cur p ON p.run_date = d.prev
 """
 
+WEEKLY_CHART_SUMMARY_SQL = f"""
+WITH d AS (
+  SELECT track_id, run_date, source, popularity AS play_count,
+         CAST(date_trunc('week', run_date) AS DATE) AS week_start
+  FROM ({_DAILY_TRACKS})
+),
+c AS (
+  SELECT week_start, source, count(*) AS chart_rows, count(DISTINCT track_id) AS charted_tracks,
+         median(play_count) AS median_play_count
+  FROM d GROUP BY week_start, source
+),
+f AS (SELECT source, track_id, min(run_date) AS first_day FROM d GROUP BY source, track_id),
+n AS (
+  SELECT CAST(date_trunc('week', first_day) AS DATE) AS week_start, source, count(*) AS new_tracks
+  FROM f GROUP BY 1, 2
+)
+SELECT c.week_start, c.source, c.charted_tracks, coalesce(n.new_tracks, 0) AS new_tracks,
+       c.chart_rows, CAST(c.median_play_count AS DOUBLE) AS median_play_count
+FROM c LEFT JOIN n ON n.week_start = c.week_start AND n.source IS NOT DISTINCT FROM c.source
+"""
+
 _RAWS = """
 SELECT 'tracks' AS entity, * FROM raw_tracks
 UNION ALL SELECT 'artists', * FROM raw_artists

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartflow.operators.joins import join_null_safe
 from chartflow.sources.scratch import stage
 
 
@@ -38,6 +39,6 @@ def dense_positions(df: DataFrame, groups: Sequence[str], order: Sequence[Column
     before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return (ordered.join(offsets.drop("_n"), [*groups, "_part"])
+    return (join_null_safe(ordered, offsets.drop("_n"), [*groups, "_part"])
             .withColumn(name, (F.col("_offset") + F.col("_id") - F.col("_first")).cast("long"))
             .drop("_part", "_id", "_first", "_offset"))

@@ -36,6 +36,7 @@ ORACLES = {
     "most_played_tracks": marts_sql.MOST_PLAYED_TRACKS_SQL,
     "track_play_history": analytics_sql.TRACK_PLAY_HISTORY_SQL,
     "chart_entries_exits": analytics_sql.CHART_ENTRIES_EXITS_SQL,
+    "weekly_chart_summary": analytics_sql.WEEKLY_CHART_SUMMARY_SQL,
     "repeated_raw_rows": analytics_sql.REPEATED_RAW_ROWS_SQL,
     "late_loaded_days": analytics_sql.LATE_LOADED_DAYS_SQL,
     "run_summary": analytics_sql.RUN_SUMMARY_SQL,

@@ -288,6 +288,11 @@ def chart_entries_exits(spark: SparkSession, root: str) -> DataFrame:
     return analytics.chart_entries_exits(read_table(spark, root, "raw_tracks"))
 
 
+def weekly_chart_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per chart week and source: charted and new tracks, chart rows and the exact median plays."""
+    return analytics.weekly_chart_summary(read_table(spark, root, "raw_tracks"))
+
+
 def repeated_raw_rows(spark: SparkSession, root: str) -> DataFrame:
     return analytics.repeated_raw_rows(_raws(spark, root))
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartflow.operators import upsert
+from chartflow.operators.sequence import dense_positions
 from chartflow.schemas import LANDED_FILES
 from chartflow.session import run_folder
 from chartflow.sources import landing
@@ -89,8 +90,6 @@ def test_upsert_replaces_matching_keys_and_rejects_repeats(spark):
 def test_dense_positions_match_row_number(spark):
     from pyspark.sql import Window
 
-    from chartflow.operators.sequence import dense_positions
-
     df = spark.range(0, 5000).select(
         (F.col("id") % 3).alias("g"), ((F.col("id") * 7919) % 5000).alias("o"))
     got = dense_positions(df, ["g"], ["o"], "pos", partitions=7)
@@ -112,3 +111,9 @@ def test_loading_one_day_keeps_other_days_under_static_overwrite_setting(spark):
         assert spark.conf.get(key) == "static"
     finally:
         spark.conf.set(key, previous)
+
+
+def test_dense_positions_keep_a_null_group(spark):
+    df = spark.createDataFrame([(None, 3), (None, 1), ("a", 2), (None, 2)], "g string, o int")
+    got = sorted((r.g or "", r.o, r.pos) for r in dense_positions(df, ["g"], ["o"], "pos").collect())
+    assert got == [("", 1, 0), ("", 2, 1), ("", 3, 2), ("a", 2, 0)]
