@@ -225,6 +225,25 @@ def artist_version_counts(dim: DataFrame) -> DataFrame:
         F.max(F.when(F.col("is_current"), F.col("listener_count"))).alias("current_listeners"))
 
 
+
+def artist_genre_drift(dim: DataFrame) -> DataFrame:
+    """Each artist version whose primary genre differs from the version before it.
+
+    The window runs per artist over its versions, a group bounded by the
+    number of run days. A change to or from no genre (NULL) counts as a change.
+    """
+    w = Window.partitionBy("artist_name_key").orderBy("valid_from")
+    marked = dim.select(
+        "artist_name_key", "artist_name", "valid_from", "primary_genre",
+        F.lag("primary_genre").over(w).alias("previous_genre"),
+        F.lag("valid_from").over(w).alias("previous_valid_from"),
+        F.row_number().over(w).alias("_nth"))
+    return (marked.filter((F.col("_nth") > 1)
+                          & ~F.col("primary_genre").eqNullSafe(F.col("previous_genre")))
+            .select("artist_name_key", "artist_name", F.col("valid_from").alias("changed_on"),
+                    "previous_valid_from", "previous_genre", "primary_genre"))
+
+
 def exact_medians(rows: DataFrame, groups: list[str], value: str, tiebreak: list[str]) -> DataFrame:
     """Exact median of ``value`` per group (the mean of the two middle values when even).
 

@@ -84,3 +84,16 @@ SELECT artist_name_key, count(*) AS versions, count(*) FILTER (WHERE seen > 1) A
        max(CASE WHEN is_current THEN listener_count END) AS current_listeners
 FROM marked GROUP BY artist_name_key
 """
+
+ARTIST_GENRE_DRIFT_SQL = f"""
+WITH m AS (
+  SELECT artist_name_key, artist_name, valid_from, primary_genre,
+         lag(primary_genre) OVER w AS previous_genre,
+         lag(valid_from) OVER w AS previous_valid_from,
+         row_number() OVER w AS nth
+  FROM ({DIM_ARTISTS_HISTORY_SQL}) WINDOW w AS (PARTITION BY artist_name_key ORDER BY valid_from)
+)
+SELECT artist_name_key, artist_name, valid_from AS changed_on, previous_valid_from,
+       previous_genre, primary_genre
+FROM m WHERE nth > 1 AND primary_genre IS DISTINCT FROM previous_genre
+"""

@@ -25,6 +25,7 @@ ORACLES = {
     "dim_artists_apply_day": dimension_sql.DIM_ARTISTS_APPLY_DAY_SQL,
     "dim_artists_replay": dimension_sql.DIM_ARTISTS_REPLAY_SQL,
     "artist_version_counts": dimension_sql.ARTIST_VERSION_COUNTS_SQL,
+    "artist_genre_drift": dimension_sql.ARTIST_GENRE_DRIFT_SQL,
     "fct_audio_features": marts_sql.FCT_AUDIO_FEATURES_SQL,
     "latest_run_tracks": marts_sql.LATEST_RUN_TRACKS_SQL,
     "top_artists": marts_sql.TOP_ARTISTS_SQL,

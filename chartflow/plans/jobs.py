@@ -274,6 +274,11 @@ def artist_version_counts(spark: SparkSession, root: str) -> DataFrame:
     return analytics.artist_version_counts(Model(spark, root).dim_artists)
 
 
+def artist_genre_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Artist versions whose primary genre changed from the version before."""
+    return analytics.artist_genre_drift(Model(spark, root).dim_artists)
+
+
 # ---- raw-table reports ---------------------------------------------------------------
 
 def _raws(spark: SparkSession, root: str) -> dict[str, DataFrame]:
