@@ -15,7 +15,8 @@ def plan_text(df):
 @pytest.mark.parametrize("name", ["stg_tracks", "dim_artists_history", "top_artists",
                                   "mart_audio_trends", "track_artist_as_of", "unwrap_responses",
                                   "deezer_tracks", "chart_entries_exits", "quality_report",
-                                  "genre_share_by_day"])
+                                  "genre_share_by_day", "weekly_chart_summary",
+                                  "artist_genre_drift"])
 def test_no_python_or_cartesian_nodes(spark, name):
     plan = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
     for node in FORBIDDEN:
