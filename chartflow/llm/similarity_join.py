@@ -7,12 +7,13 @@ Two relations between sets keep the index lists from turning into all pairs:
 
 * **Index skipping.** Rare tokens come first in the order, so passages that many
   documents share are hardly indexed. The lists are cut into blocks of like set
-  size, and a block or posting is passed over when the sizes or the positions of
-  the token leave too little room for the needed overlap.
-* **Answers of a similar set.** In each list one set, the most typical, is compared
-  with the rest first. Sets that link to it are in its group already, and the index
-  then only has to compare sets of different groups. A family of thousands of near
-  copies so takes about as many comparisons as it has members.
+  size, and blocks whose sizes leave too little room for the needed overlap are
+  skipped. So are pairs that share too few of the first tokens: all others stand
+  behind them in the order, which bounds what they can add.
+* **Answers of a similar set.** Long lists are first compared in small random blocks.
+  A set that links to another shares its group from then on, and the index only
+  compares sets of different groups. A family of thousands of near copies so takes
+  about as many comparisons as it has members.
 
 Which tokens count as rare decides the work only; every order gives the same links.
 """
@@ -37,6 +38,13 @@ PERCENT = 75
 #: Tokens in more sets than this come later in the common order, in as many steps.
 COMMON = (64, 4096)
 _COMMON_BITS = 1 << 24
+#: Tokens are counted where their hash is below this; sets of usual size index few others.
+_COUNTED = np.uint64(int(0.4 * (1 << 62)))
+_HASH = np.uint64((1 << 62) - 1)
+#: Sets that are compared with each other at once.
+BLOCK = 64
+#: In how many random blocks each set of a long list is.
+TURNS = 4
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int, common: list[np.ndarray]):
@@ -99,36 +107,27 @@ class _Sets:
             f"doc_id {self.kind}, set long, n long")
 
     def token_counts(self) -> DataFrame:
-        """In how many documents each indexed token occurs."""
-        percent = self.percent
+        """In how many documents each token with a low hash occurs."""
 
         def emit(ids, tokens, first, sets):
-            sizes = np.diff(first)
-            # Common tokens will move back in the order, so look somewhat further than the prefix.
-            rows, at = _inner(first, np.minimum(sizes, _prefix(sizes, percent) * 3 // 2 + 2))
-            found, counts = np.unique(tokens[first[rows] + at], return_counts=True)
+            found, counts = np.unique(tokens[tokens < _COUNTED], return_counts=True)
             return {"token": found.view(np.int64), "n": counts}
 
         return self.read(emit, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
     def postings(self, shared: Broadcast) -> DataFrame:
-        """Index entries of the tokens that more than one document holds.
-
-        ``odd`` counts the set's other tokens in the prefix: the fewer, the more typical the set.
-        """
+        """Index entries of the tokens that more than one document holds, or that were not counted."""
         percent = self.percent
 
         def emit(ids, tokens, first, sets):
             sizes = np.diff(first)
             rows, at = _inner(first, _prefix(sizes, percent))
             found = tokens[first[rows] + at]
-            keep = holds(shared.value, found)
-            odd = np.bincount(rows[~keep], minlength=len(sizes))
-            rows, at, found = rows[keep], at[keep], found[keep]
-            return {"token": found.view(np.int64), "set": sets[rows].view(np.int64),
-                    "n": sizes[rows], "at": at, "odd": odd[rows]}
+            keep = holds(shared.value, found) | (found & _HASH >= _COUNTED)
+            rows, found = rows[keep], found[keep]
+            return {"token": found.view(np.int64), "set": sets[rows].view(np.int64), "n": sizes[rows]}
 
-        return self.read(emit, "token long, set long, n long, at long, odd long").distinct()
+        return self.read(emit, "token long, set long, n long").distinct()
 
     def tokens(self, wanted: Broadcast) -> DataFrame:
         def emit(ids, tokens, first, sets):
@@ -140,6 +139,28 @@ class _Sets:
 
         return self.read(emit, f"doc_id {self.kind}, set long, tokens binary")
 
+    def linked_in_blocks(self, blocks: DataFrame, first_ids: DataFrame) -> DataFrame:
+        """Links (a, b) that join the sets of each block (block, set) into groups."""
+        wanted = bitmap_of(blocks.select("set").distinct(), "set")
+        rows = blocks.join(self.tokens(wanted).join(first_ids, ["doc_id", "set"]), "set")
+        percent = self.percent
+
+        def compare(block: pa.Table) -> pa.Table:
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in block.column("tokens")]
+            group, links = list(range(len(sets))), []
+            for k, one in enumerate(sets):
+                for j in range(k):
+                    if group[j] != group[k] and _link(one, sets[j], percent):
+                        links.append((k, j))
+                        old = group[k]
+                        group = [group[j] if g == old else g for g in group]
+            ends = np.array(links, np.int64).reshape(-1, 2)
+            ids = block.column("doc_id")
+            return pa.table({"a": ids.take(pa.array(ends[:, 0])), "b": ids.take(pa.array(ends[:, 1]))})
+
+        return stage(rows.select("block", "doc_id", "tokens").groupBy("block").applyInArrow(
+            compare, f"a {self.kind}, b {self.kind}"), "linked")
+
     def linked(self, pairs: DataFrame, first_ids: DataFrame) -> DataFrame:
         """Those pairs of sets (x, y) that link, as the first document of each (a, b)."""
         pairs = stage(pairs, "pairs")
@@ -150,31 +171,53 @@ class _Sets:
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                keep = []
-                for left, right in zip(batch.column("left"), batch.column("right")):
-                    one = np.frombuffer(left.as_buffer(), np.uint64)
-                    two = np.frombuffer(right.as_buffer(), np.uint64)
-                    shared = len(np.intersect1d(one, two, assume_unique=True))
-                    keep.append(100 * shared >= percent * (len(one) + len(two) - shared))
+                keep = [_link(np.frombuffer(left.as_buffer(), np.uint64),
+                              np.frombuffer(right.as_buffer(), np.uint64), percent)
+                        for left, right in zip(batch.column("left"), batch.column("right"))]
                 yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
         return stage(both.select("a", "b", "left", "right").mapInArrow(
             compare, f"a {self.kind}, b {self.kind}"), "linked")
 
 
-def _by_typical_set(postings: DataFrame) -> DataFrame:
-    """Each set with the typical set of most of its index lists."""
-    typical = postings.groupBy("token").agg(F.min(F.struct("odd", "set")).alias("best"),
-                                            F.count(F.lit(1)).alias("sets")).filter("sets > 1")
-    shared = (postings.select("token", F.col("set").alias("x"))
-              .join(stage(typical.select("token", F.col("best.set").alias("y")), "typical"), "token")
-              .filter("x != y").groupBy("x", "y").agg(F.count(F.lit(1)).alias("lists")))
-    return shared.groupBy("x").agg(F.max_by("y", F.struct("lists", "y")).alias("y"))
+def _link(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
+    least, most = sorted((len(one), len(two)))
+    if 100 * least < percent * most:
+        return False
+    shared = len(np.intersect1d(one, two, assume_unique=True))
+    return 100 * shared >= percent * (least + most - shared)
+
+
+def _first_tokens(n: Column, percent: int) -> Column:
+    return n - F.ceil(n * percent / 100) + 1
+
+
+def _blocks(postings: DataFrame, percent: int) -> DataFrame:
+    """Blocks (block, set) of about ``BLOCK`` sets that have a token in common.
+
+    Only sets that share much of what they index take part. Sets of long lists are in ``TURNS``
+    blocks, dealt out at random, so that their blocks overlap.
+    """
+    lists = stage(postings.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1"),
+                  "lists")
+    own = (postings.join(lists, "token").groupBy("set", "n")
+           .agg(F.array_sort(F.collect_list(F.struct("sets", "token"))).alias("lists"))
+           .filter(F.size("lists") >= 0.3 * _first_tokens(F.col("n"), percent)))
+    # Most lists of a family's member are the family's, so the middle one tells how long those are.
+    usual = F.element_at("lists", (F.size("lists") / 2 + 1).cast("int"))["sets"]
+    alike = F.filter("lists", lambda x: x["sets"].between(usual * 0.7, usual * 1.5))
+    chosen = own.select("set", F.array_min(F.transform(
+        alike, lambda x: F.struct(x["token"], x["sets"]))).alias("list")).select("set", "list.*")
+    turns = F.when(F.col("sets") > BLOCK, F.array(*map(F.lit, range(TURNS)))).otherwise(F.array(F.lit(0)))
+    part = F.pmod(F.xxhash64("set", "turn"), F.ceil(F.col("sets") / BLOCK))
+    dealt = stage(chosen.withColumn("turn", F.explode(turns)).select(
+        "set", F.xxhash64("token", "turn", part).alias("block")), "blocks")
+    return dealt.join(dealt.groupBy("block").count().filter("count > 1").select("block"), "block")
 
 
 def _between_groups(postings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets of different groups that the index cannot rule out."""
-    entries = postings.join(groups, "set").select("token", "set", "n", "at", "group")
+    entries = postings.join(groups, "set").select("token", "set", "n", "group")
     mixed = entries.groupBy("token").agg(F.min("group").alias("one"), F.max("group").alias("two"))
     entries = stage(entries.join(mixed.filter("one != two").select("token"), "token"), "entries")
     # A size and the largest that can link to it lie in one block or in neighbouring ones.
@@ -182,16 +225,17 @@ def _between_groups(postings: DataFrame, groups: DataFrame, percent: int) -> Dat
 
     def side(name: str, blocks: Column) -> DataFrame:
         return entries.select("token", blocks.alias("block"), F.col("set").alias(name),
-                              *[F.col(c).alias(f"{c}_{name}") for c in ("n", "at", "group")])
+                              *[F.col(c).alias(f"{c}_{name}") for c in ("n", "group")])
 
-    room = F.least(F.col("n_x") - F.col("at_x"), F.col("n_y") - F.col("at_y"))
+    n_x, n_y = F.col("n_x"), F.col("n_y")
+    behind = F.greatest(n_x - _first_tokens(n_x, percent), n_y - _first_tokens(n_y, percent))
     return (side("x", F.explode(F.array(block, block + 1)))
             .join(side("y", block), ["token", "block"])
             .filter((F.struct("n_x", "x") < F.struct("n_y", "y"))
-                    & (F.col("group_x") != F.col("group_y"))
-                    & (100 * F.col("n_x") >= percent * F.col("n_y"))
-                    & ((100 + percent) * room >= percent * (F.col("n_x") + F.col("n_y"))))
-            .select("x", "y").distinct())
+                    & (F.col("group_x") != F.col("group_y")) & (100 * n_x >= percent * n_y))
+            .groupBy("x", "y", "n_x", "n_y").agg(F.count(F.lit(1)).alias("shared"))
+            .filter((100 + percent) * (F.col("shared") + behind) >= percent * (n_x + n_y))
+            .select("x", "y"))
 
 
 def group_similar(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -210,7 +254,7 @@ def group_similar(documents: DataFrame, words: int = WORDS, percent: int = PERCE
     counts = stage(sets.token_counts().filter("n > 1"), "token_counts")
     sets.common = [bitmap_of(counts.filter(F.col("n") > n), "token", _COMMON_BITS) for n in COMMON]
     postings = stage(sets.postings(bitmap_of(counts, "token")), "postings")
-    links = sets.linked(_by_typical_set(postings), first_ids)
+    links = sets.linked_in_blocks(_blocks(postings, percent), first_ids)
     found = components(links)
     groups = first_ids.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "set", F.coalesce("component", "doc_id").alias("group"))
