@@ -6,7 +6,8 @@ token that enough documents have at the same place stays, any other becomes a va
 that keep most of their tokens and whose template recurs in enough documents are dropped.
 
 Copies of one document would make every line of it look recurrent. Documents therefore count
-by their longest word, which copies and near copies share and unrelated texts hardly ever do.
+by the longest word of their other lines, which copies and near copies share and unrelated
+texts hardly ever do.
 """
 
 from __future__ import annotations
@@ -28,13 +29,19 @@ def _general(token: Column) -> Column:
 
 def recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """(doc_id, at) of every line with a recurring template; ``at`` counts lines from 0."""
-    words = F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), " ")
-    longest = F.array_max(F.transform(words, lambda w: F.struct(F.length(w), w)))
-    tokens = F.split(F.trim(F.regexp_replace("line", r"\s+", " ")), " ")
-    lines = (documents.select("doc_id", F.xxhash64(longest).alias("origin"),
-                              F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    def tokens(text: Column) -> Column:
+        return F.split(F.trim(F.regexp_replace(text, r"\s+", " ")), " ")
+
+    longest = F.transform(F.split("text", "\n"), lambda line: F.array_max(
+        F.transform(tokens(line), lambda w: F.struct(F.length(w), w))))
+    most, next_most = F.get("most", F.lit(0)), F.get("most", F.lit(1))
+    lines = (documents.select("doc_id", "text", longest.alias("longest"))
+             .withColumn("most", F.slice(F.reverse(F.array_sort(F.array_distinct("longest"))), 1, 2))
+             .select("doc_id", "longest", "most", F.posexplode(F.split("text", "\n")).alias("at", "line"))
              .filter("doc_id is not null and trim(line) != ''")
-             .select("doc_id", "origin", "at", tokens.alias("tokens"))
+             .select("doc_id", F.xxhash64(F.when(F.get("longest", F.col("at")) == most, next_most)
+                                          .otherwise(most)).alias("origin"),
+                     "at", tokens(F.col("line")).alias("tokens"))
              .withColumn("leaf", F.xxhash64(F.size("tokens"), F.transform(
                  F.slice("tokens", 1, LEADING_TOKENS), _general))))
 

@@ -13,8 +13,8 @@ text). The method is a sparse suffix array:
    splitters. Each task sorts its bucket by multikey quicksort and compares
    neighbours: an equal neighbour ahead of a suffix means that all its windows are
    repeats. Where neighbours agree in part, and at both edges of a bucket, the
-   windows go on one by one as whole strings, which also settles repeats that
-   continue in the next bucket.
+   windows are read once more and compared one by one as whole strings, which also
+   settles repeats that continue in the next bucket.
 """
 
 from __future__ import annotations
@@ -89,8 +89,12 @@ def _leading_tokens(texts: DataFrame, length: int) -> DataFrame:
             .groupBy("token").agg(F.sum("n").alias("n")).filter("n > 1").select("token"))
 
 
-def _suffixes(texts: DataFrame, known, length: int) -> DataFrame:
-    """Suffixes with a recurring leading token, with the bytes that their windows cover."""
+def _read_suffixes(texts: DataFrame, known, length: int, emit, schema: str) -> DataFrame:
+    """Rows that ``emit`` makes of the suffixes with a recurring leading token.
+
+    It gets their ids, tokens, hashes of all bytes that their windows cover, first windows within
+    the text, numbers of windows, and a function that hashes parts of those windows.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,76 +103,98 @@ def _suffixes(texts: DataFrame, known, length: int) -> DataFrame:
                 keep = holds(known.value, token)
                 token, suffix, first, last = token[keep], suffix[keep], first[keep], last[keep]
                 of = np.searchsorted(offsets, first, side="right") - 1
-                around = run_hash(prefix_sums(BYTE_VALUES[data]), first, last + length)
-                content = data.tobytes()
-                yield pa.record_batch({
-                    "token": token.view(np.int64),
-                    "around": mix(around + (suffix - first).astype(np.uint64)).view(np.int64),
-                    "doc_id": batch.column("doc_id").take(pa.array(of + row)),
-                    "start": first - offsets[of],
-                    "bytes": pa.array([content[a:b] for a, b in zip(first, last + length)],
-                                      pa.binary())})
+                sums = prefix_sums(BYTE_VALUES[data])
+                around = mix(run_hash(sums, first, last + length) + (suffix - first).astype(np.uint64))
+                yield pa.record_batch(emit(
+                    batch.column("doc_id").take(pa.array(of + row)), token, around,
+                    first - offsets[of], last - first + 1,
+                    lambda k, start, size: run_hash(sums, first[k] + start, first[k] + start + size)))
+
+    return texts.mapInArrow(read, schema)
+
 
+def _suffixes(texts: DataFrame, known, length: int) -> DataFrame:
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(read, f"token long, around long, doc_id {kind}, start long, bytes binary")
+    return _read_suffixes(texts, known, length, lambda ids, token, around, start, windows, part: {
+        "token": token.view(np.int64), "around": around.view(np.int64), "doc_id": ids,
+        "start": start, "windows": windows.astype(np.int32)},
+        f"token long, around long, doc_id {kind}, start long, windows int")
+
+
+def _mark(ids: pa.Array, around: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """What a suffix is known by when the texts are read again.
+
+    Ids that are not integers are left out; copies at the same place are then compared too.
+    """
+    number = np.uint64(0)
+    if pa.types.is_integer(ids.type):
+        number = mix(ids.to_numpy(zero_copy_only=False).astype(np.uint64))
+    return mix(around ^ mix(start.astype(np.uint64) ^ number))
 
 
 def _compare_neighbours(suffixes: DataFrame, length: int) -> DataFrame:
-    """Repeated runs of windows (``whole``), and single windows that are still to be compared."""
+    """Spans of repeated windows, and the marks of suffixes whose windows need comparing."""
+    schema = to_arrow_schema(suffixes.schema)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches, schema).combine_chunks()
         if not len(rows):
             return
-        token, around, start = (rows.column(c).to_numpy() for c in ("token", "around", "start"))
+        token, around, start, windows = (rows.column(c).to_numpy()
+                                         for c in ("token", "around", "start", "windows"))
         place = pc.rank(rows.column("doc_id"), tiebreaker="dense").to_numpy()
         order = multikey_order([token, around, place, start])
         new_token = np.diff(token[order], prepend=~token[order[0]]) != 0
         new_text = new_token | (np.diff(around[order], prepend=0) != 0)
-        repeat, text, group = ~new_text, np.cumsum(new_text), np.cumsum(new_token)
+        new_text[0] = True
+        text, group = np.cumsum(new_text), np.cumsum(new_token)
         alike = np.bincount(group[new_text])[group] > 1
         single = new_text & (alike | (text == 1) | (text == text[-1]))
-        done = order[repeat]
-        sizes = pc.binary_length(rows.column("bytes")).to_numpy()
-        none = np.zeros(len(done), np.int64)
-        yield pa.record_batch({"doc_id": rows.column("doc_id").take(pa.array(done)).combine_chunks(),
-                               "start": start[done], "end": start[done] + sizes[done],
-                               "whole": np.ones(len(done), bool), "window": none, "check": none})
-        for part in np.array_split(order[single], 1 + single.sum() // 20_000):
-            texts = rows.column("bytes").take(pa.array(part)).to_pylist()
-            data = np.frombuffer(b"".join(texts), np.uint8)
-            ends = np.cumsum(sizes[part])
-            counts = sizes[part] - length + 1
-            of = np.repeat(np.arange(len(part)), counts)
-            inner = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
-            at = (ends - sizes[part])[of] + inner
-            sums = prefix_sums(BYTE_VALUES[data])
-            begin = start[part][of] + inner
-            yield pa.record_batch({
-                "doc_id": rows.column("doc_id").take(pa.array(part[of])).combine_chunks(),
-                "start": begin, "end": begin + length, "whole": np.zeros(len(of), bool),
-                "window": run_hash(sums, at, at + length).view(np.int64),
-                "check": run_hash(sums, at, at + length // 2).view(np.int64)})
+        chosen = order[~new_text | single]
+        ids = rows.column("doc_id").combine_chunks()
+        marks = _mark(ids, around.view(np.uint64), start).view(np.int64)
+        yield pa.record_batch({
+            "doc_id": ids.take(pa.array(chosen)),
+            "start": start[chosen], "end": start[chosen] + windows[chosen] - 1 + length,
+            "single": single[~new_text | single], "mark": marks[chosen]})
 
-    schema = to_arrow_schema(suffixes.schema)
     kind = suffixes.schema["doc_id"].dataType.simpleString()
     parts = int(suffixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return suffixes.repartitionByRange(parts, "token", "around", "doc_id", "start").mapInArrow(
-        sort, f"doc_id {kind}, start long, end long, whole boolean, window long, check long")
+        sort, f"doc_id {kind}, start long, end long, single boolean, mark long")
+
+
+def _windows(texts: DataFrame, known, marked, length: int) -> DataFrame:
+    """Every window of the marked suffixes, as two hashes of its bytes."""
+
+    def emit(ids, token, around, start, windows, part):
+        keep = np.flatnonzero(holds(marked.value, _mark(ids, around, start)))
+        counts = windows[keep]
+        of = np.repeat(keep, counts)
+        inner = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
+        return {"doc_id": ids.take(pa.array(of)), "start": start[of] + inner,
+                "window": part(of, inner, length).view(np.int64),
+                "check": part(of, inner, length // 2).view(np.int64)}
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return _read_suffixes(texts, known, length, emit,
+                          f"doc_id {kind}, start long, window long, check long")
 
 
 def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """Spans (doc_id, start, end) of bytes covered by strings that also start earlier; they overlap."""
     texts = documents.select("doc_id", "text").dropna()
     known = bitmap_of(_leading_tokens(texts, length), "token")
-    compared = stage(_compare_neighbours(_suffixes(texts, known, length), length), "passages")
-    windows = compared.filter("not whole")
+    suffixes = stage(_suffixes(texts, known, length), "suffixes")
+    compared = stage(_compare_neighbours(suffixes, length), "passages")
+    marked = bitmap_of(compared.filter("single"), "mark")
+    windows = stage(_windows(texts, known, marked, length), "windows")
     first = stage(windows.groupBy("window", "check")
                   .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
                   .filter("n > 1").drop("n"), "first_windows")
     later = windows.join(first, ["window", "check"]).filter(
-        F.struct("doc_id", "start") != F.col("first"))
-    return compared.filter("whole").select("doc_id", "start", "end").unionByName(
+        F.struct("doc_id", "start") != F.col("first")).withColumn("end", F.col("start") + length)
+    return compared.filter("not single").select("doc_id", "start", "end").unionByName(
         later.select("doc_id", "start", "end"))
 
 

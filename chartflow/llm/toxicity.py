@@ -102,8 +102,8 @@ def _beginnings(texts: list[str]) -> Counter:
 
 
 def _without_copies(texts: list[str]) -> list[str]:
-    """One text for each longest word, which near copies of a text nearly always share."""
-    return list({max(text.lower().split(), key=lambda w: (len(w), w), default=""): text
+    """One text for each set of three longest words, which near copies of a text mostly share."""
+    return list({tuple(sorted(set(text.lower().split()), key=lambda w: (len(w), w))[-3:]): text
                  for text in texts}.values())
 
 
