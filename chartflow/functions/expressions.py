@@ -18,7 +18,8 @@ _EDGE_WHITESPACE = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
 # Natural log of twenty million: the play count that scores 100.
 _LOG_PLAY_CEILING = "ln(20000000)"
 
-MEASURE_DECIMAL = "decimal(24,6)"
+# Keeps every digit of a measure, so that rounding sees the value as it was given.
+MEASURE_DECIMAL = "decimal(38,18)"
 
 
 def col(c: Column | str) -> Column:
@@ -151,16 +152,3 @@ def tempo_category(tempo: Column | str) -> Column:
 def mean_half_up(c: Column | str, places: int) -> Column:
     """Mean of non-NULL values, rounded half up; NULL for an all-NULL group."""
     return half_up(F.avg(as_measure(c)), places)
-
-
-def truthy(c: Column, kind: str) -> Column:
-    """Python-style truthiness of a parsed JSON value of the given kind."""
-    if kind == "string":
-        return c.isNotNull() & (c != "")
-    if kind == "number":
-        return c.isNotNull() & (c != 0)
-    if kind == "array":
-        return c.isNotNull() & (F.size(c) > 0)
-    if kind == "object":
-        return c.isNotNull()
-    raise ValueError(kind)

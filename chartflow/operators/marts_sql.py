@@ -1,6 +1,6 @@
 """DuckDB statements of what the fact and mart queries return (test oracles).
 
-Means are computed exactly on values scaled to six decimals and rounded half
+Means are computed exactly on values scaled to twelve decimals and rounded half
 up with integer arithmetic, so the oracle does not depend on how a double
 happens to round.
 """
@@ -10,9 +10,9 @@ from chartflow.operators.staging_sql import STG_AUDIO_FEATURES_SQL, STG_TRACKS_S
 
 
 def _mean(expr: str, places: int) -> str:
-    scaled = f"sum(round(({expr}) * 1000000)::HUGEINT)"
+    scaled = f"sum(round(({expr}) * 1000000000000)::HUGEINT)"
     n = f"count({expr})"
-    q = 10 ** (6 - places)
+    q = 10 ** (12 - places)
     return (f"(CASE WHEN {n} = 0 THEN NULL ELSE sign({scaled}) * ((2 * abs({scaled}) + {n} * {q})"
             f" // (2 * {n} * {q})) / {10 ** places}.0 END)")
 
@@ -30,8 +30,8 @@ SELECT t.track_id, t.artist_id, t.album_id, c.artist_surrogate_key, t.track_name
        f.liveness, f.valence, f.tempo_bpm, f.musical_key, f.musical_mode, f.key_mode_label,
        f.time_signature,
        CASE WHEN f.energy IS NULL OR f.valence IS NULL THEN NULL ELSE
-         sign(round(f.energy * 1000000) + round(f.valence * 1000000))
-         * ((2 * abs(round(f.energy * 1000000) + round(f.valence * 1000000))::HUGEINT + 2000) // 4000)
+         sign(round(f.energy * 1000000000000) + round(f.valence * 1000000000000))
+         * ((2 * abs(round(f.energy * 1000000000000) + round(f.valence * 1000000000000))::HUGEINT + 2000000000) // 4000000000)
          / 1000.0 END AS mood_score,
        CASE WHEN t.release_date IS NULL THEN 'Unknown Era'
             WHEN year(t.release_date) >= 2020 THEN 'Recent (2020+)'

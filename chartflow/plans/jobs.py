@@ -52,8 +52,8 @@ def staging_rejects(spark: SparkSession, root: str) -> DataFrame:
     rejects = parts[0].unionByName(parts[1]).unionByName(parts[2])
     path = run_folder(spark, "staging_rejects")
     rejects.write.mode("overwrite").partitionBy("entity").parquet(path)
-    return spark.read.parquet(path).select("entity", "run_date", "ingest_seq", "reason",
-                                           "raw_data")
+    return spark.read.schema(rejects.schema).parquet(path).select(
+        "entity", "run_date", "ingest_seq", "reason", "raw_data")
 
 
 # ---- dimension -----------------------------------------------------------------------

@@ -99,16 +99,6 @@ def record_counts(records: providers.ProviderRecords) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records")))
 
 
-def raw_rows(records: DataFrame, ts: dt.datetime | None = None) -> DataFrame:
-    """Raw-table rows (JSON text, load time, arrival rank) from records with ingest_seq."""
-    return records.select(
-        "entity", "run_date",
-        F.to_json(F.col("record").dropFields("ingest_seq"),
-                  {"ignoreNullFields": "false"}).alias("raw_data"),
-        load_time(ts).alias("loaded_at"),
-        F.col("record.ingest_seq").alias("ingest_seq"))
-
-
 def load_records(store: RawStore, tracks: DataFrame, artists: DataFrame, features: DataFrame,
                  days: list[dt.date], ts: dt.datetime | None = None) -> DataFrame:
     """Load normalised records held in memory into the raw tables, replacing ``days``.

@@ -7,6 +7,9 @@ columns a query does not use (column pruning reaches the Parquet reader).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from chartflow.schemas import TABLE_SCHEMAS
@@ -23,3 +26,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(root, name))
+
+
+def read_if_stored(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None where its path does not exist; other errors are raised.
+
+    Taking any failure for an empty store would let the next write replace what is there.
+    """
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartflow.sources.tables import read_if_stored
+
 LOG_SCHEMA = "version long, path string, applied_through date, committed_at timestamp"
 
 
@@ -26,10 +28,8 @@ class VersionedTable:
         self.log_path = f"{self.folder}/_versions"
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
-            return None
+        return read_if_stored(
+            lambda: self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path))
 
     def latest(self) -> tuple[int, str, dt.date | None] | None:
         """(version, path, applied_through) of the newest committed version, if any."""

@@ -1,94 +1,41 @@
 """Streaming maintenance of track staging.
 
-Raw track rows arrive as files in any order and batching. The staging state
-is a Parquet folder partitioned by a hash bucket of the track id. Each
-micro-batch reduces its valid rows to the newest loaded record per track id,
-reads only the state buckets those ids fall in, merges the two under the same
-rule, and replaces just those buckets (a dynamic partition overwrite). The
-work per batch therefore grows with the batch, not with the whole state.
+Raw track rows arrive as files in any order and batching. Each micro-batch
+reduces its valid rows to the newest loaded record per track id, merges them
+into the stored state under the same rule, and commits the result as a new
+version of the state table. Readers follow the table's version log, so a batch
+that stops halfway leaves the state as it was.
 
 "Newest ``loaded_at``, then lowest ``ingest_seq``" is an associative and
 idempotent choice, so a late row never replaces a newer one, the final state
 equals staging over the whole table, and a batch that is replayed after a
-failure (even one that had replaced some of its buckets already) merges into
-the same state again.
+failure merges into the same state again.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from chartflow.operators.dedupe import latest_per_key
 from chartflow.operators.staging import REQUIRED_FIELDS, parsed_tracks, track_columns
 from chartflow.schemas import RAW_TABLE
+from chartflow.sources.versioned import VersionedTable
 
-BUCKET = "bucket"
-
-
-def bucket_of(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-class BucketedState:
-    """Newest record per track id, stored as ``<folder>/bucket=<n>/`` partitions."""
-
-    def __init__(self, spark: SparkSession, folder: str, buckets: int):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.buckets = buckets
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.folder)
-
-    def _current(self, schema: StructType) -> DataFrame | None:
-        """The stored state under ``schema``, or None before the first merge."""
-        try:
-            return self.spark.read.schema(schema).parquet(self.folder)
-        except AnalysisException:
-            return None
-
-    def merge(self, candidates: DataFrame) -> None:
-        """Merge newest-per-key ``candidates`` (with a bucket column) into their buckets."""
-        touched = [r[0] for r in candidates.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        merged = candidates
-        current = self._current(candidates.schema)
-        if current is not None:
-            merged = current.filter(F.col(BUCKET).isin(touched)).unionByName(candidates)
-        # The merged buckets are written aside first: Spark cannot overwrite
-        # partitions of a folder that the same job reads from.
-        aside = f"{self.folder}/_merges/{uuid.uuid4().hex}"
-        (latest_per_key(merged, ["track_id"]).repartition(BUCKET)
-         .write.partitionBy(BUCKET).parquet(aside))
-        (self.spark.read.parquet(aside).repartition(BUCKET).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.folder))
-
-
-def merge_batch(state: BucketedState, batch: DataFrame) -> None:
+def merge_batch(state: VersionedTable, batch: DataFrame) -> None:
     """Merge one batch of raw track rows into the stored staging state."""
-    parsed = parsed_tracks(batch)
+    rows = parsed_tracks(batch)
     for field in REQUIRED_FIELDS["tracks"]:
-        parsed = parsed.filter(parsed[field].isNotNull())
-    candidates = latest_per_key(parsed, ["track_id"]).withColumn(
-        BUCKET, bucket_of("track_id", state.buckets))
-    state.merge(candidates)
+        rows = rows.filter(rows[field].isNotNull())
+    if state.latest() is not None:
+        rows = state.read().unionByName(rows)
+    state.commit(latest_per_key(rows, ["track_id"]))
 
 
 def maintain_staged_tracks(spark: SparkSession, source: str, state_folder: str,
-                           checkpoint: str, max_files_per_trigger: int = 1,
-                           buckets: int = 64) -> BucketedState:
-    """Run the staging stream over every raw-track file now in ``source`` and stop.
-
-    ``buckets`` fixes the state's layout and must stay the same for a folder;
-    size it so one bucket of the full state is a comfortable task.
-    """
-    state = BucketedState(spark, state_folder, buckets)
+                           checkpoint: str, max_files_per_trigger: int = 1) -> VersionedTable:
+    """Run the staging stream over every raw-track file now in ``source`` and stop."""
+    state = VersionedTable(spark, state_folder)
     stream = (spark.readStream.schema(RAW_TABLE)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
     query = (stream.writeStream
@@ -100,6 +47,6 @@ def maintain_staged_tracks(spark: SparkSession, source: str, state_folder: str,
     return state
 
 
-def staged_tracks(state: BucketedState) -> DataFrame:
+def staged_tracks(state: VersionedTable) -> DataFrame:
     """The maintained staging table with its derived columns."""
-    return track_columns(state.read().drop(BUCKET))
+    return track_columns(state.read())

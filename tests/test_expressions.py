@@ -94,3 +94,9 @@ def test_name_key_trims_spaces_only(spark):
     df = one_column(spark, ["  Nova  ", "NOVA", "\tNova", None], "string")
     got = [r[0] for r in df.select(X.name_key("v")).collect()]
     assert got == ["nova", "nova", "\tnova", None]
+
+
+def test_rounding_sees_every_digit_of_a_measure(spark):
+    df = spark.createDataFrame([(0.0009999, 0.0, 0.0004999)], "e double, v double, m double")
+    assert df.select(X.mood_score("e", "v")).first()[0] == 0.0
+    assert df.agg(X.mean_half_up("m", 3)).first()[0] == 0.0

@@ -10,8 +10,9 @@ from chartflow.operators import upsert
 from chartflow.operators.sequence import dense_positions
 from chartflow.schemas import LANDED_FILES
 from chartflow.session import run_folder
-from chartflow.sources import landing
+from chartflow.sources import landing, versioned
 from chartflow.sources.raw_store import RawStore, load_landed
+from chartflow.sources.versioned import VersionedTable
 
 D1, D2 = dt.date(2024, 6, 1), dt.date(2024, 6, 2)
 
@@ -117,3 +118,26 @@ def test_dense_positions_keep_a_null_group(spark):
     df = spark.createDataFrame([(None, 3), (None, 1), ("a", 2), (None, 2)], "g string, o int")
     got = sorted((r.g or "", r.o, r.pos) for r in dense_positions(df, ["g"], ["o"], "pos").collect())
     assert got == [("", 1, 0), ("", 2, 1), ("", 3, 2), ("a", 2, 0)]
+
+
+def test_every_listed_day_gets_an_output_when_no_record_was_fetched(spark):
+    root = run_folder(spark, "test_landing")
+    records = spark.createDataFrame([], "entity string, run_date date, "
+                                        "record struct<track_id: string, ingest_seq: long>")
+    landing.land_records(records, root, spark.createDataFrame([(D1,), (D2,)], "run_date date"))
+    for entity in ("tracks", "artists", "audio_features"):
+        for day in (D1, D2):
+            assert spark.read.text(f"{root}/{entity}/run_date={day.isoformat()}").count() == 0
+
+
+def test_an_unreadable_version_log_is_not_an_empty_table(spark, monkeypatch):
+    table = VersionedTable(spark, run_folder(spark, "test_versions"))
+    assert table.latest() is None
+    table.commit(spark.range(3))
+    monkeypatch.setattr(versioned, "LOG_SCHEMA", "version no_such_type")
+    with pytest.raises(Exception):
+        table.commit(spark.range(4))
+    monkeypatch.undo()
+    assert table.read().count() == 3
+    table.commit(spark.range(5))
+    assert table.latest()[0] == 2 and table.read().count() == 5

@@ -2,12 +2,14 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from chartflow.operators.staging import stg_tracks
 from chartflow.schemas import LANDED_FILES, RAW_TABLE
 from chartflow.session import run_folder
 from chartflow.sources.raw_store import RawStore, load_landed
+from chartflow.sources.versioned import VersionedTable
 from chartflow.streaming import ingest, staging
 
 D1, D2, D3 = dt.date(2024, 6, 1), dt.date(2024, 6, 2), dt.date(2024, 6, 3)
@@ -101,18 +103,23 @@ def test_stream_staging_equals_batch_staging_in_any_arrival_order(spark):
     assert got == want and len(got) == 2
 
 
-def test_batch_rewrites_only_its_buckets_and_replays_cleanly(spark):
+def test_a_merge_that_stops_halfway_loses_no_row(spark, monkeypatch):
     t0 = dt.datetime(2024, 6, 1, 8)
     first = spark.createDataFrame([raw_track(D1, i, t0, f"t{i}", i) for i in range(40)], RAW_TABLE)
-    state = staging.BucketedState(spark, run_folder(spark, "test_buckets"), buckets=8)
+    state = VersionedTable(spark, run_folder(spark, "test_state"))
     staging.merge_batch(state, first)
-    files_before = {f for f in state.read().inputFiles()}
     later = spark.createDataFrame([raw_track(D2, 0, t0 + dt.timedelta(days=1), "t3", 99)], RAW_TABLE)
+
+    def stop(*args):
+        raise RuntimeError("stopped after the rows were written")
+
+    # The rows of the new version are on disk by then, but the log does not name them yet.
+    monkeypatch.setattr(spark, "createDataFrame", stop)
+    with pytest.raises(RuntimeError):
+        staging.merge_batch(state, later)
+    monkeypatch.undo()
+    assert len({r.track_id for r in staging.staged_tracks(state).collect()}) == 40
     staging.merge_batch(state, later)
     staging.merge_batch(state, later)
-    bucket = state.read().filter(F.col("track_id") == "t3").select("bucket").first()[0]
-    files_after = {f for f in state.read().inputFiles()}
-    kept = {f for f in files_before if f"bucket={bucket}/" not in f}
-    assert kept <= files_after and len(files_after - kept) >= 1
     rows = {r.track_id: r.play_count for r in staging.staged_tracks(state).collect()}
     assert len(rows) == 40 and rows["t3"] == 99 and rows["t4"] == 4
