@@ -9,11 +9,14 @@ Two relations between sets keep the index lists from turning into all pairs:
   documents share are hardly indexed. The lists are cut into blocks of like set
   size, and blocks whose sizes leave too little room for the needed overlap are
   skipped. So are pairs that share too few of the first tokens: all others stand
-  behind them in the order, which bounds what they can add.
-* **Answers of a similar set.** Long lists are first compared in small random blocks.
-  A set that links to another shares its group from then on, and the index only
-  compares sets of different groups. A family of thousands of near copies so takes
-  about as many comparisons as it has members.
+  behind them in the order, which bounds what they can add. Each entry also carries a
+  short sketch of its set, whose differing bits are a lower bound of how many tokens
+  two sets do not share; the join gives no row for pairs above what a link allows.
+* **Answers of a similar set.** Long lists are first compared in small blocks, each with
+  the list's central sets, which share most with the others. A set that links to another
+  shares its group from then on, and the index only compares sets of different groups.
+  A family of thousands of near copies so takes about as many comparisons as it has
+  members, even where most of its members only link to the text that they stem from.
 
 Which tokens count as rare decides the work only; every order gives the same links.
 """
@@ -21,6 +24,8 @@ Which tokens count as rare decides the work only; every order gives the same lin
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +48,10 @@ _COUNTED = np.uint64(int(0.4 * (1 << 62)))
 _HASH = np.uint64((1 << 62) - 1)
 #: Sets that are compared with each other at once.
 BLOCK = 64
-#: In how many random blocks each set of a long list is.
-TURNS = 4
+#: How many central sets of a long list stand in each of its blocks.
+CENTRAL = 8
+#: A set's sketch: 64-bit words in which every token flips one bit.
+SKETCH = [f"bits_{k}" for k in range(8)]
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int, common: list[np.ndarray]):
@@ -68,6 +75,15 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int, common: list
     return tokens, first, mix(sums[first[1:]] - sums[first[:-1]])
 
 
+def _sketches(tokens: np.ndarray, first: np.ndarray) -> dict[str, np.ndarray]:
+    """The ``SKETCH`` words of each row's tokens."""
+    rows, bits = len(first) - 1, 64 * len(SKETCH)
+    at = np.repeat(np.arange(rows), np.diff(first)) * bits + (tokens & np.uint64(bits - 1)).astype(np.int64)
+    odd = (np.bincount(at, minlength=rows * bits) & 1).astype(bool)
+    words = np.packbits(odd).view(np.int64).reshape(rows, len(SKETCH))
+    return {name: words[:, k].copy() for k, name in enumerate(SKETCH)}
+
+
 def _prefix(sizes: np.ndarray, percent: int) -> np.ndarray:
     """How many first tokens of a set must hold one of any set that links to it."""
     return np.where(sizes > 0, sizes - (sizes * percent + 99) // 100 + 1, 0)
@@ -103,8 +119,8 @@ class _Sets:
 
     def sizes(self) -> DataFrame:
         return self.read(lambda ids, tokens, first, sets: {
-            "doc_id": ids, "set": sets.view(np.int64), "n": np.diff(first)},
-            f"doc_id {self.kind}, set long, n long")
+            "doc_id": ids, "set": sets.view(np.int64), "n": np.diff(first), **_sketches(tokens, first)},
+            f"doc_id {self.kind}, set long, n long, " + ", ".join(f"{c} long" for c in SKETCH))
 
     def token_counts(self) -> DataFrame:
         """In how many documents each token with a low hash occurs."""
@@ -140,12 +156,13 @@ class _Sets:
         return self.read(emit, f"doc_id {self.kind}, set long, tokens binary")
 
     def linked_in_blocks(self, blocks: DataFrame, first_ids: DataFrame) -> DataFrame:
-        """Links (a, b) that join the sets of each block (block, set) into groups."""
+        """Links (a, b) that join the sets of each block (block, set, central) into groups."""
         wanted = bitmap_of(blocks.select("set").distinct(), "set")
         rows = blocks.join(self.tokens(wanted).join(first_ids, ["doc_id", "set"]), "set")
         percent = self.percent
 
         def compare(block: pa.Table) -> pa.Table:
+            block = block.sort_by([("central", "descending")])
             sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in block.column("tokens")]
             group, links = list(range(len(sets))), []
             for k, one in enumerate(sets):
@@ -158,7 +175,7 @@ class _Sets:
             ids = block.column("doc_id")
             return pa.table({"a": ids.take(pa.array(ends[:, 0])), "b": ids.take(pa.array(ends[:, 1]))})
 
-        return stage(rows.select("block", "doc_id", "tokens").groupBy("block").applyInArrow(
+        return stage(rows.select("block", "central", "doc_id", "tokens").groupBy("block").applyInArrow(
             compare, f"a {self.kind}, b {self.kind}"), "linked")
 
     def linked(self, pairs: DataFrame, first_ids: DataFrame) -> DataFrame:
@@ -193,31 +210,41 @@ def _first_tokens(n: Column, percent: int) -> Column:
 
 
 def _blocks(postings: DataFrame, percent: int) -> DataFrame:
-    """Blocks (block, set) of about ``BLOCK`` sets that have a token in common.
+    """Blocks (block, set, central) of about ``BLOCK`` sets that have a token in common.
 
-    Only sets that share much of what they index take part. Sets of long lists are in ``TURNS``
-    blocks, dealt out at random, so that their blocks overlap.
+    Only sets that share much of what they index take part. A list too long for one block is dealt
+    out at random, and its ``CENTRAL`` most typical sets, marked by 1, are in all of its blocks.
     """
     lists = stage(postings.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1"),
                   "lists")
+    first = _first_tokens(F.col("n"), percent)
     own = (postings.join(lists, "token").groupBy("set", "n")
-           .agg(F.array_sort(F.collect_list(F.struct("sets", "token"))).alias("lists"))
-           .filter(F.size("lists") >= 0.3 * _first_tokens(F.col("n"), percent)))
+           .agg(F.array_sort(F.collect_list(F.struct("sets", "token"))).alias("lists"),
+                F.sum("sets").alias("met"))
+           .filter(F.size("lists") >= 0.3 * first))
     # Most lists of a family's member are the family's, so the middle one tells how long those are.
     usual = F.element_at("lists", (F.size("lists") / 2 + 1).cast("int"))["sets"]
     alike = F.filter("lists", lambda x: x["sets"].between(usual * 0.7, usual * 1.5))
-    chosen = own.select("set", F.array_min(F.transform(
-        alike, lambda x: F.struct(x["token"], x["sets"]))).alias("list")).select("set", "list.*")
-    turns = F.when(F.col("sets") > BLOCK, F.array(*map(F.lit, range(TURNS)))).otherwise(F.array(F.lit(0)))
-    part = F.pmod(F.xxhash64("set", "turn"), F.ceil(F.col("sets") / BLOCK))
-    dealt = stage(chosen.withColumn("turn", F.explode(turns)).select(
-        "set", F.xxhash64("token", "turn", part).alias("block")), "blocks")
+    chosen = stage(own.select("set", (F.col("met") / first).alias("typical"), F.array_min(F.transform(
+        alike, lambda x: F.struct(x["token"], x["sets"]))).alias("list"))
+        .select("set", "typical", "list.*")
+        .withColumn("part", F.pmod(F.xxhash64("set"), F.ceil(F.col("sets") / BLOCK))), "chosen")
+    parts = stage(chosen.filter(F.col("sets") > BLOCK).select("token", "part").distinct(), "parts")
+    central = (postings.select("token", "set").join(parts.select("token").distinct(), "token")
+               .join(chosen.select("set", "typical"), "set")
+               .groupBy("token", F.pmod(F.xxhash64("set", F.lit(1)), F.lit(CENTRAL)).alias("place"))
+               .agg(F.max(F.struct("typical", "set"))["set"].alias("set")))
+    dealt = (chosen.select("token", "part", "set", F.lit(0).alias("central"))
+             .union(parts.join(central, "token").select("token", "part", "set", F.lit(1)))
+             .groupBy(F.xxhash64("token", "part").alias("block"), "set")
+             .agg(F.max("central").alias("central")))
+    dealt = stage(dealt, "blocks")
     return dealt.join(dealt.groupBy("block").count().filter("count > 1").select("block"), "block")
 
 
 def _between_groups(postings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets of different groups that the index cannot rule out."""
-    entries = postings.join(groups, "set").select("token", "set", "n", "group")
+    entries = postings.join(groups, "set").select("token", "set", "n", "group", *SKETCH)
     mixed = entries.groupBy("token").agg(F.min("group").alias("one"), F.max("group").alias("two"))
     entries = stage(entries.join(mixed.filter("one != two").select("token"), "token"), "entries")
     # A size and the largest that can link to it lie in one block or in neighbouring ones.
@@ -225,14 +252,16 @@ def _between_groups(postings: DataFrame, groups: DataFrame, percent: int) -> Dat
 
     def side(name: str, blocks: Column) -> DataFrame:
         return entries.select("token", blocks.alias("block"), F.col("set").alias(name),
-                              *[F.col(c).alias(f"{c}_{name}") for c in ("n", "group")])
+                              *[F.col(c).alias(f"{c}_{name}") for c in ("n", "group", *SKETCH)])
 
     n_x, n_y = F.col("n_x"), F.col("n_y")
     behind = F.greatest(n_x - _first_tokens(n_x, percent), n_y - _first_tokens(n_y, percent))
+    apart = reduce(add, [F.bit_count(F.col(f"{c}_x").bitwiseXOR(F.col(f"{c}_y"))) for c in SKETCH])
     return (side("x", F.explode(F.array(block, block + 1)))
             .join(side("y", block), ["token", "block"])
             .filter((F.struct("n_x", "x") < F.struct("n_y", "y"))
-                    & (F.col("group_x") != F.col("group_y")) & (100 * n_x >= percent * n_y))
+                    & (F.col("group_x") != F.col("group_y")) & (100 * n_x >= percent * n_y)
+                    & ((100 + percent) * apart <= (100 - percent) * (n_x + n_y)))
             .groupBy("x", "y", "n_x", "n_y").agg(F.count(F.lit(1)).alias("shared"))
             .filter((100 + percent) * (F.col("shared") + behind) >= percent * (n_x + n_y))
             .select("x", "y"))
@@ -249,15 +278,16 @@ def group_similar(documents: DataFrame, words: int = WORDS, percent: int = PERCE
     """
     sets = _Sets(documents, words, percent)
     rows = stage(sets.sizes(), "set_sizes")
-    first_ids = stage(rows.filter("n > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id")),
-                      "first_ids")
+    distinct = stage(rows.filter("n > 0").groupBy("set").agg(
+        F.min("doc_id").alias("doc_id"), *[F.max(c).alias(c) for c in SKETCH]), "distinct_sets")
+    first_ids = distinct.select("set", "doc_id")
     counts = stage(sets.token_counts().filter("n > 1"), "token_counts")
     sets.common = [bitmap_of(counts.filter(F.col("n") > n), "token", _COMMON_BITS) for n in COMMON]
     postings = stage(sets.postings(bitmap_of(counts, "token")), "postings")
     links = sets.linked_in_blocks(_blocks(postings, percent), first_ids)
     found = components(links)
-    groups = first_ids.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "set", F.coalesce("component", "doc_id").alias("group"))
+    groups = distinct.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "set", F.coalesce("component", "doc_id").alias("group"), *SKETCH)
     more = sets.linked(_between_groups(postings, stage(groups, "groups"), percent), first_ids)
     found = components(links.union(more))
     names = first_ids.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
