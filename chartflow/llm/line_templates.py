@@ -29,21 +29,23 @@ def _general(token: Column) -> Column:
 
 def recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """(doc_id, at) of every line with a recurring template; ``at`` counts lines from 0."""
-    def tokens(text: Column) -> Column:
-        return F.split(F.trim(F.regexp_replace(text, r"\s+", " ")), " ")
-
-    longest = F.transform(F.split("text", "\n"), lambda line: F.array_max(
-        F.transform(tokens(line), lambda w: F.struct(F.length(w), w))))
+    # Rare white space becomes a space first, so that lines split on one fixed character.
+    text = F.regexp_replace("text", r"[\t\x0B\f\r]", " ")
+    split = documents.filter("doc_id is not null").select("doc_id", F.transform(
+        F.split(text, "\n"), lambda line: F.array_remove(F.split(line, " "), "")).alias("lines"))
+    longest = F.transform("lines", lambda words: F.array_max(
+        F.transform(words, lambda w: F.struct(F.length(w), w))))
     most, next_most = F.get("most", F.lit(0)), F.get("most", F.lit(1))
-    lines = (documents.select("doc_id", "text", longest.alias("longest"))
-             .withColumn("most", F.slice(F.reverse(F.array_sort(F.array_distinct("longest"))), 1, 2))
-             .select("doc_id", "longest", "most", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-             .filter("doc_id is not null and trim(line) != ''")
-             .select("doc_id", F.xxhash64(F.when(F.get("longest", F.col("at")) == most, next_most)
-                                          .otherwise(most)).alias("origin"),
-                     "at", tokens(F.col("line")).alias("tokens"))
-             .withColumn("leaf", F.xxhash64(F.size("tokens"), F.transform(
-                 F.slice("tokens", 1, LEADING_TOKENS), _general))))
+    lines = stage(
+        split.withColumn("longest", longest)
+        .withColumn("most", F.slice(F.reverse(F.array_sort(F.array_distinct(
+            F.array_compact("longest")))), 1, 2))
+        .select("doc_id", "longest", "most", F.posexplode("lines").alias("at", "tokens"))
+        .filter(F.size("tokens") > 0)
+        .select("doc_id", F.xxhash64(F.when(F.get("longest", F.col("at")) == most, next_most)
+                                     .otherwise(most)).alias("origin"),
+                "at", "tokens", F.xxhash64(F.size("tokens"), F.transform(
+                    F.slice("tokens", 1, LEADING_TOKENS), _general)).alias("leaf")), "lines")
 
     def recurs(rows: DataFrame, *keys: str) -> DataFrame:
         return rows.select(*keys, "origin").distinct().groupBy(*keys).agg(
