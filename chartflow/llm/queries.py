@@ -19,7 +19,8 @@ def held_out(doc_id: Column) -> Column:
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Every page, archived and read back: how it was stored, and its payload's size and digest."""
+    """Every page, archived and read back: how it was stored, its payload's size and digest, and
+    what its request and metadata records say."""
     folder = run_folder(spark, "archives")
     warc.write_archives(read_table(spark, root, "pages"), folder)
 
@@ -30,7 +31,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     return warc.read_captures(spark, folder).select(
         page(F.col("capture_id")).alias("page_id"), response.payload_bytes.alias("payload_bytes"),
         response.payload_digest.alias("payload_digest"), response.record_type.alias("record_type"),
-        page(response.refers_to).alias("refers_to"))
+        page(response.refers_to).alias("refers_to"), F.col("request.head").alias("request"),
+        F.col("metadata.head").alias("metadata"))
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

@@ -159,9 +159,9 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
     rows = read_records(spark, folder, ("response", "revisit"))
     captures = rows.select(F.col("record_id").alias("capture_id"),
                            F.struct(*[c for c in rows.columns if c != "concurrent_to"]).alias("response"))
-    for kind in ("request", "metadata"):
-        one = (read_records(spark, folder, (kind,)).filter("concurrent_to is not null")
-               .groupBy(F.col("concurrent_to").alias("capture_id"))
-               .agg(F.min(F.struct("record_id", "target_uri", "date", "head")).alias(kind)))
-        captures = captures.join(one, "capture_id", "left")
-    return captures
+    record = F.struct("record_id", "target_uri", "date", "head")
+    others = (read_records(spark, folder, ("request", "metadata")).filter("concurrent_to is not null")
+              .groupBy(F.col("concurrent_to").alias("capture_id"))
+              .agg(*[F.min(F.when(F.col("record_type") == kind, record)).alias(kind)
+                     for kind in ("request", "metadata")]))
+    return captures.join(others, "capture_id", "left")
