@@ -5,9 +5,11 @@ anything with a digit counts as variable. The lines of one leaf are generalised
 token that enough documents have at the same place stays, any other becomes a variable. Lines
 that keep most of their tokens and whose template recurs in enough documents are dropped.
 
-Copies of one document would make every line of it look recurrent. Documents therefore count
-by the longest word of their other lines, which copies and near copies share and unrelated
-texts hardly ever do.
+Copies of one document would make every line of it look recurrent. Documents therefore count by
+a signature of their own lines: those that few documents share, be it with a word changed. What
+many pages of a site have in common never decides it. Where a document's other lines are all
+shared ones, it is taken for a copy and counts by the longest word of them. A line that has no
+other beside it, or only shared ones while it is the document's own, counts once per document.
 """
 
 from __future__ import annotations
@@ -21,38 +23,67 @@ LEADING_TOKENS = 3
 LEAST_DOCUMENTS = 10
 #: Largest share of a line's tokens that may be variable.
 VARIABLE = 0.2
+#: A line is recognised by any three of so many longest words, so that one may change.
+LONGEST_WORDS = 4
 
 
 def _general(token: Column) -> Column:
     return F.when(token.rlike("[0-9]"), "<*>").otherwise(token)
 
 
+def _signatures(longest: Column) -> Column:
+    """Hashes of a line's longest words: of all for a short line, else of all but one each.
+
+    The first one also stands for the line itself.
+    """
+    words = [F.get(longest, F.lit(k)) for k in range(LONGEST_WORDS)]
+    all_but_one = [F.xxhash64(*words[:k], *words[k + 1:]) for k in reversed(range(LONGEST_WORDS))]
+    return F.when(F.size(longest) < LONGEST_WORDS, F.array(F.xxhash64(longest))).otherwise(
+        F.array(*all_but_one))
+
+
 def recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """(doc_id, at) of every line with a recurring template; ``at`` counts lines from 0."""
     # Rare white space becomes a space first, so that lines split on one fixed character.
     text = F.regexp_replace("text", r"[\t\x0B\f\r]", " ")
-    split = documents.filter("doc_id is not null").select("doc_id", F.transform(
-        F.split(text, "\n"), lambda line: F.array_remove(F.split(line, " "), "")).alias("lines"))
-    longest = F.transform("lines", lambda words: F.array_max(
-        F.transform(words, lambda w: F.struct(F.length(w), w))))
-    most, next_most = F.get("most", F.lit(0)), F.get("most", F.lit(1))
     lines = stage(
-        split.withColumn("longest", longest)
-        .withColumn("most", F.slice(F.reverse(F.array_sort(F.array_distinct(
-            F.array_compact("longest")))), 1, 2))
-        .select("doc_id", "longest", "most", F.posexplode("lines").alias("at", "tokens"))
+        documents.filter("doc_id is not null")
+        .select("doc_id", F.posexplode(F.split(text, "\n")).alias("at", "line"))
+        .select("doc_id", "at", F.array_remove(F.split("line", " "), "").alias("tokens"))
         .filter(F.size("tokens") > 0)
-        .select("doc_id", F.xxhash64(F.when(F.get("longest", F.col("at")) == most, next_most)
-                                     .otherwise(most)).alias("origin"),
-                "at", "tokens", F.xxhash64(F.size("tokens"), F.transform(
-                    F.slice("tokens", 1, LEADING_TOKENS), _general)).alias("leaf")), "lines")
+        .withColumn("leaf", F.xxhash64(F.size("tokens"), F.transform(
+            F.slice("tokens", 1, LEADING_TOKENS), _general)))
+        .withColumn("longest", F.slice(F.sort_array(F.transform(
+            F.array_distinct("tokens"), lambda w: F.struct(F.length(w), F.xxhash64(w))), False),
+            1, LONGEST_WORDS))
+        .select("doc_id", "at", "tokens", "leaf", F.get("longest", F.lit(0)).alias("word"),
+                _signatures(F.col("longest")).alias("signatures")), "lines")
 
-    def recurs(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.select(*keys, "origin").distinct().groupBy(*keys).agg(
+    def recurs(rows: DataFrame, *keys: str, by: str = "origin") -> DataFrame:
+        return rows.select(*keys, by).distinct().groupBy(*keys).agg(
             F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least_documents).drop("n")
 
-    leaves = stage(recurs(lines, "leaf"), "leaves")
-    places = stage(lines.join(leaves, "leaf").select(
+    signed = lines.select("doc_id", F.get("signatures", F.lit(0)).alias("line"),
+                          F.explode("signatures").alias("signature"), "word")
+    shared = stage(recurs(signed, "signature", by="doc_id"), "shared_signatures")
+    own = (signed.join(shared.withColumn("shared", F.lit(True)), "signature", "left")
+           .groupBy("doc_id", "line").agg(F.count("shared").alias("shared"), F.first("word").alias("word"))
+           .select("doc_id", F.struct((F.col("shared") == 0).alias("own"), "word", "line").alias("line")))
+    # The two lines that say most about a document, so that one is left beside any line.
+    telling = stage(own.groupBy("doc_id").agg(F.slice(F.sort_array(
+        F.collect_list("line"), False), 1, 2).alias("telling")), "telling_lines")
+
+    def with_origin(rows: DataFrame) -> DataFrame:
+        first, second = F.get("telling", F.lit(0)), F.get("telling", F.lit(1))
+        is_first = first["line"] == F.get("signatures", F.lit(0))
+        other = F.when(is_first, second).otherwise(first)
+        origin = F.when(other["own"], other["line"]).when(
+            other.isNull() | (is_first & first["own"]), F.xxhash64("doc_id")).otherwise(
+            F.xxhash64(other["word"]))
+        return rows.join(telling, "doc_id").withColumn("origin", origin).drop("telling", "signatures")
+
+    leaves = stage(recurs(with_origin(lines.select("doc_id", "leaf", "signatures")), "leaf"), "leaves")
+    places = stage(with_origin(lines.join(leaves, "leaf").drop("word")).select(
         "doc_id", "origin", "at", "leaf", F.posexplode("tokens").alias("place", "token"))
         .withColumn("token", F.xxhash64(_general(F.col("token")))), "tokens")
     kept = stage(recurs(places, "leaf", "place", "token"), "kept_tokens")

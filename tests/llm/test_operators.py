@@ -61,6 +61,24 @@ def test_recurring_line_templates_go_and_copied_documents_stay(spark):
     assert found[200].text is None and found[201].text == ""
 
 
+def test_shared_lines_with_long_words_and_whole_texts_recur(spark):
+    rng = random.Random(8)
+    footer = ("\nTerms: https://www.example.com/legal/terms-and-conditions"
+              "\nSubscribe to our newsletter-of-the-week-and-month for weekly news")
+    rows = [(i, " ".join(words(rng, 12)) + footer) for i in range(15)]
+    rows += [(100 + i, f"The page {i} was removed on request of its author") for i in range(15)]
+    base = [words(rng, 12) for _ in range(6)]
+    for i in range(40):
+        copy = [list(line) for line in base]
+        copy[i % 6][i % 11] = words(rng, 1)[0]
+        rows.append((200 + i, "\n".join(map(" ".join, copy))))
+    found = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(
+        spark.createDataFrame(rows, DOCUMENT)).collect()}
+    assert all(found[i] == text.removesuffix(footer) for i, text in rows[:15])
+    assert all(found[100 + i] == "" for i in range(15))
+    assert all(found[i] == text for i, text in rows[30:])
+
+
 def test_repeated_passages_match_brute_force(spark):
     rng = random.Random(3)
     passage, base = " ".join(words(rng, 30)), words(rng, 80)
