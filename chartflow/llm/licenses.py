@@ -1,83 +1,142 @@
 """Find licence notices by the Dice coefficient of word bigrams with known templates.
 
-Every line, and every text short enough to be a notice as a whole, is normalised to lower-case
-words and compared with the templates. Two bigram sets can only be alike if their sizes are,
-so most lines and templates drop out by size alone; the rest meet on the bigrams they share.
+A text is normalised to lower-case words, so notices are found wherever they stand: inside a
+longer line, or wrapped over several with comment signs between. Where a text has enough of a
+template's bigrams, every run of words between two of them is compared with the template.
+Of runs that overlap, the best one counts, so that a notice is not taken for a similar licence.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LEAST_DICE = 0.8
 
-#: Common licence notices by SPDX identifier.
+#: What the source files of programs under a GNU licence start with.
+GNU_HEADER = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU "
+              "{} as published by the Free Software Foundation; either version {} of the License, or (at "
+              "your option) any later version.")
+
+#: Common licence notices by SPDX identifier. Full licence texts are known by a passage of theirs.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use "
                    "this file except in compliance with the License."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND "
+                   "CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"),
+    ("BSD-2-Clause", "in the documentation and/or other materials provided with the distribution. THIS "
+                     "SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in "
                      "the LICENSE file."),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be "
+                     "used to endorse or promote products derived from this software without specific "
+                     "prior written permission."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 "
                      "International License."),
+    ("AGPL-3.0-or-later", GNU_HEADER.format("program", "Affero General Public License", "3")),
+    ("GPL-2.0-or-later", GNU_HEADER.format("program", "General Public License", "2")),
+    ("GPL-3.0-or-later", GNU_HEADER.format("program", "General Public License", "3")),
+    ("LGPL-2.1-or-later", GNU_HEADER.format("library", "Lesser General Public License", "2.1")),
+    ("LGPL-3.0-or-later", GNU_HEADER.format("library", "Lesser General Public License", "3")),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under "
-                         "the terms of the GNU General Public License as published by the Free Software "
-                         "Foundation, either version 3 of the License, or (at your option) any later "
-                         "version."),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 Free Software "
+                "Foundation, Inc."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files (the \"Software\"), to deal in the Software "
             "without restriction."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions 1.1. \"Contributor\" means each "
+                "individual or legal entity that creates, contributes to the creation of, or owns "
+                "Covered Software."),
 ]
 
 
-def _bigrams(rows: DataFrame, text: str) -> DataFrame:
-    """``rows`` with the distinct word bigrams of a column, as hashes."""
-    clean = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
-    return (rows.withColumn("_words", F.split(clean, " ")).filter(F.size("_words") > 1)
-            .withColumn("bigrams", F.array_distinct(F.zip_with(
-                F.slice("_words", F.lit(1), F.size("_words") - 1),
-                F.slice("_words", F.lit(2), F.size("_words") - 1), lambda a, b: F.xxhash64(a, b))))
-            .drop("_words", text))
+def _bigrams(text: str) -> Column:
+    """The word bigrams of a column in order, as hashes; null if there are none."""
+    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    return F.when(F.size(words) > 1, F.zip_with(
+        F.slice(words, F.lit(1), F.size(words) - 1), F.slice(words, F.lit(2), F.size(words) - 1),
+        lambda a, b: F.xxhash64(a, b)))
 
 
 def template_table(spark: SparkSession, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
-    """One row per template: template, license and bigrams."""
+    """One row per template: template, license and its distinct bigrams."""
     rows = [(k, name, text) for k, (name, text) in enumerate(templates)]
-    return _bigrams(spark.createDataFrame(rows, "template int, license string, notice string"), "notice")
+    return spark.createDataFrame(rows, "template int, license string, notice string").select(
+        "template", "license", F.array_distinct(_bigrams("notice")).alias("bigrams"))
+
+
+def _best_run(hit: Column, following: Column, own_size: Column) -> Column:
+    """(dice, last) of the best run of words from one hit to itself or one of those after it.
+
+    A run's bigrams are its distinct hits and everything between them.
+    """
+    def extend(best: Column, other: Column) -> Column:
+        hits = best["hits"] + 1
+        shared = best["shared"] + F.when(other["before"] < hit["at"], 1).otherwise(0)
+        size = shared + other["at"] - hit["at"] + 1 - hits
+        dice = 2 * shared / (own_size + size)
+        better = dice > best["dice"]
+        return F.struct(hits.alias("hits"), shared.alias("shared"),
+                        F.when(better, dice).otherwise(best["dice"]).alias("dice"),
+                        F.when(better, other["at"]).otherwise(best["last"]).alias("last"))
+
+    start = F.struct(F.lit(0).alias("hits"), F.lit(0).alias("shared"), F.lit(0.0).alias("dice"),
+                     hit["at"].alias("last"))
+    return F.aggregate(following, start, extend)
 
 
 def find_licenses(documents: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
                   least_dice: float = LEAST_DICE) -> DataFrame:
     """One row per document and licence found: doc_id, license, dice and notices.
 
-    ``dice`` is the best match, ``notices`` the number of lines that match. A text that matches as
-    a whole counts as one more notice. Null and empty texts match nothing, nor do rows without an
-    id. Repeated rows count together. Other columns are ignored.
+    ``dice`` is the best match, ``notices`` the number of places that match. Null and empty texts
+    match nothing, nor do rows without an id. Repeated rows count each. Other columns are ignored.
     """
     known = template_table(documents.sparkSession, templates)
-    longest = max(len(text) for _, text in templates) * 2
+    # Of two sets this alike, the smaller has at least this share of the larger.
     span = least_dice / (2 - least_dice)
-    sizes = known.select(F.size("bigrams").alias("n")).agg(F.min("n"), F.max("n")).first()
-    whole = F.when((F.length("text") <= longest) & F.col("text").contains("\n"),
-                   F.array("text")).otherwise(F.array().cast("array<string>"))
-    pieces = documents.filter("doc_id is not null").select(
-        "doc_id", F.posexplode(F.concat(F.split("text", "\n"), whole)).alias("at", "piece"))
-    pieces = _bigrams(pieces.filter(F.length("piece") <= longest), "piece").withColumn(
-        "size", F.size("bigrams")).filter(F.col("size").between(sizes[0] * span, sizes[1] / span))
     index = known.select("template", "license", F.size("bigrams").alias("own_size"),
                          F.explode("bigrams").alias("bigram"))
-    return (pieces.select("doc_id", "at", "size", F.explode("bigrams").alias("bigram"))
-            .join(F.broadcast(index), "bigram")
-            .filter(F.col("size").between(F.col("own_size") * span, F.col("own_size") / span))
-            .groupBy("doc_id", "at", "size", "template", "license", "own_size")
-            .agg(F.count(F.lit(1)).alias("shared"))
-            .withColumn("dice", 2 * F.col("shared") / (F.col("size") + F.col("own_size")))
-            .filter(F.col("dice") >= least_dice)
-            .groupBy("doc_id", "license").agg(F.max("dice").alias("dice"),
-                                              F.count_distinct("at").alias("notices")))
+    hits = (documents.filter("doc_id is not null")
+            .select("doc_id", F.monotonically_increasing_id().alias("row"), _bigrams("text").alias("bigrams"))
+            .select("doc_id", "row", F.posexplode("bigrams").alias("at", "bigram"))
+            .join(F.broadcast(index), "bigram"))
+    found = (hits.groupBy("doc_id", "row", "template", "license", "own_size", "bigram")
+             .agg(F.sort_array(F.collect_list("at")).alias("places"))
+             .groupBy("doc_id", "row", "template", "license", "own_size")
+             .agg(F.count(F.lit(1)).alias("shared"), F.collect_list("places").alias("places"))
+             .filter(F.col("shared") >= span * F.col("own_size")))
+    # Each hit knows where its bigram stood last, so that a run counts it once.
+    found = found.withColumn("hits", F.sort_array(F.flatten(F.transform("places", lambda places: F.transform(
+        places, lambda at, k: F.struct(at.alias("at"), F.coalesce(
+            F.get(places, k - 1), F.lit(-1)).alias("before")))))))
+    longest = F.ceil(F.col("own_size") / span).cast("int")
+    runs = F.transform("hits", lambda hit, k: F.struct(hit["at"].alias("first"), _best_run(
+        hit, F.filter(F.slice("hits", k + 1, longest * 2), lambda other: other["at"] < hit["at"] + longest * 2),
+        F.col("own_size")).alias("best")))
+    runs = (found.select("doc_id", "row", "template", "license", "own_size", F.explode(runs).alias("run"))
+            .filter(F.col("run.best.dice") >= least_dice)
+            .select("doc_id", "row", "license", F.struct(
+                F.col("run.best.dice").alias("dice"), "own_size", (-F.col("run.first")).alias("less_first"),
+                "template", F.col("run.first").alias("first"), F.col("run.best.last").alias("last"),
+                "license").alias("run")))
+    # Sorted by place, all runs that overlap stand near each other: a template has one for each start.
+    near = len(templates) * 2 * math.ceil(max(len(text) for _, text in templates) / 2 / span)
+    in_order = runs.groupBy("doc_id", "row").agg(F.sort_array(F.collect_list(
+        F.struct(F.col("run.first").alias("first"), "run"))).alias("runs"))
+
+    def is_best(one: Column, k: Column) -> Column:
+        run, around = one["run"], F.slice("runs", F.greatest(k + 1 - near, F.lit(1)), 2 * near + 1)
+        return ~F.exists(around, lambda other: (other["run"] > run) & (other["first"] <= run["last"])
+                         & (other["run"]["last"] >= run["first"]))
+
+    best = in_order.select("doc_id", F.explode(F.filter("runs", is_best)).alias("one")).select("doc_id", "one.run")
+    return best.groupBy("doc_id", F.col("run.license").alias("license")).agg(
+        F.max("run.dice").alias("dice"), F.count(F.lit(1)).alias("notices"))

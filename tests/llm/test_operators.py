@@ -156,6 +156,23 @@ def test_license_notices_are_found_despite_small_changes(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(1, "MIT"), (4, "GPL-3.0")]
 
 
+def test_license_notices_are_found_inside_lines_and_across_them(spark):
+    gpl = """/* Some tool.
+     * This program is free software; you can redistribute it and/or
+     * modify it under the terms of the GNU General Public License
+     * as published by the Free Software Foundation; either version {}
+     * of the License, or (at your option) any later version.
+     */"""
+    mit = "Copyright 2020 Foo. Released under the MIT License. All rights reserved. "
+    filler = " ".join(words(random.Random(9), 300))
+    rows = [(1, f"{filler}\n{gpl.format(2)}\n{filler}"), (2, gpl.format(3)), (3, filler + mit + filler + mit),
+            (4, "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License."),
+            (5, f"{filler} under the license of the software {filler}")]
+    found = licenses.find_licenses(spark.createDataFrame(rows, DOCUMENT)).collect()
+    assert sorted((r.doc_id, r.license, r.notices) for r in found) == [
+        (1, "GPL-2.0-or-later", 1), (2, "GPL-3.0-or-later", 1), (3, "MIT", 2), (4, "CC-BY-SA-4.0", 1)]
+
+
 def test_fingerprints_tell_edits_and_order(spark):
     rng = random.Random(6)
     base = words(rng, 200)
