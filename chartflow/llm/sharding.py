@@ -1,9 +1,11 @@
 """Put documents into equally filled shards, linked ones together, by label propagation.
 
-Every document starts in a shard by its position. In each round, documents move to the shard
-that holds most of their neighbours, as far as that shard has unlinked documents to give up.
-Those take the places that the movers left, so the counts of all shards stay as even as they
-were. A group larger than a shard fills several.
+Documents start in order of their groups, cut into equal shards, so few groups are apart. In each
+round, documents move to the shard that holds most of their group. A place is free there if a
+linked document leaves it in the same round, or if an unlinked one can give it up; unlinked
+documents then take the places that are left over, so the counts of all shards stay as even as
+they were. Rounds go on while they bring documents together. A group larger than a shard fills
+several.
 
 Documents are linked through the group that they share, never pair by pair, and places are
 counted with distributed positions, so a group with a third of all rows needs no large task.
@@ -18,7 +20,6 @@ from chartflow.operators.sequence import dense_positions
 from chartflow.sources.scratch import stage
 
 SHARDS = 40
-ROUNDS = 5
 
 
 def _homes(rows: DataFrame, room: int) -> DataFrame:
@@ -31,25 +32,43 @@ def _homes(rows: DataFrame, room: int) -> DataFrame:
                          F.ceil(F.col("members") / room).cast("int")).alias("homes"))
 
 
-def _one_round(rows: DataFrame, shards: int, room: int) -> DataFrame | None:
+def _accepted(wishes: dict[tuple[int, int], int], free: dict[int, int]) -> dict[tuple[int, int], int]:
+    """How many of the moves from one shard to another fit, when unlinked documents free some places.
+
+    All are tried at once. Where more come than leave or make room, some stay, and so keep places
+    taken in the shards that they come from, until everything fits.
+    """
+    moves, full = dict(wishes), True
+    while full:
+        full = False
+        for shard in {target for _, target in moves}:
+            surplus = (sum(n for (_, target), n in moves.items() if target == shard)
+                       - sum(n for (source, _), n in moves.items() if source == shard) - free.get(shard, 0))
+            for pair in sorted(pair for pair in moves if pair[1] == shard):
+                stay = min(moves[pair], max(surplus, 0))
+                moves[pair] -= stay
+                surplus -= stay
+                full = full or stay > 0
+    return {pair: n for pair, n in moves.items() if n}
+
+
+def _one_round(rows: DataFrame, shards: int, homes: DataFrame) -> DataFrame | None:
     """``rows`` after one round of moves, or None when nothing can move."""
     away = ~F.array_contains("homes", F.col("shard"))
     wish = F.element_at("homes", (F.pmod(F.xxhash64("row"), F.size("homes")) + 1).cast("int"))
-    wishes = rows.join(stage(_homes(rows, room), "homes"), "group", "left").withColumn(
+    wishes = rows.join(homes, "group", "left").withColumn(
         "wish", F.when(F.col("linked") & away, wish)).drop("homes")
-    # Movers queue up at the shard they want, unlinked documents at the one they are in.
-    queue = F.coalesce("wish", "shard")
-    queued = wishes.withColumn("moves", F.col("wish").isNotNull()).filter("moves or not linked")
-    placed = stage(dense_positions(queued.withColumn("queue", queue), ["moves", "queue"],
-                                   ["group", "row"], "place"), "queues")
-    free = {r[0]: r[1] for r in placed.filter("not moves").groupBy("queue").count().collect()}
-    flows = placed.filter("moves").filter(
-        F.col("place") < F.element_at(_table(free, shards), F.col("queue") + 1)).groupBy(
-        "shard", "queue").count().collect()
+    # Movers queue up by where they are and want to be, unlinked documents by where they are.
+    queued = wishes.filter("wish is not null or not linked").withColumn(
+        "queue", F.col("shard") * (shards + 1) + F.coalesce("wish", F.lit(shards)))
+    placed = stage(dense_positions(queued, ["queue"], ["group", "row"], "place"), "queues")
+    sizes = {divmod(r[0], shards + 1): r[1] for r in placed.groupBy("queue").count().collect()}
+    flows = _accepted({pair: n for pair, n in sizes.items() if pair[1] < shards},
+                      {pair[0]: n for pair, n in sizes.items() if pair[1] == shards})
     if not flows:
         return None
     gain = dict.fromkeys(range(shards), 0)
-    for source, target, n in flows:
+    for (source, target), n in flows.items():
         gain[source] -= n
         gain[target] += n
     # Unlinked documents leave the shards that gained and fill those that lost, in order.
@@ -59,21 +78,30 @@ def _one_round(rows: DataFrame, shards: int, room: int) -> DataFrame | None:
         before += max(gain[shard], 0)
         total += max(-gain[shard], 0)
         vacant.append(total)
-    leaves = F.col("place") < F.element_at(_table(gain, shards), F.col("queue") + 1)
-    number = F.col("place") + F.element_at(_table(offsets, shards), F.col("queue") + 1)
+    here = F.col("shard") + 1
+    leaves = F.col("place") < F.element_at(_table(gain, shards), here)
+    number = F.col("place") + F.element_at(_table(offsets, shards), here)
     filled = F.size(F.filter(F.array(*map(F.lit, vacant)), lambda end: end <= number))
-    accepted = F.col("place") < F.element_at(_table(free, shards), F.col("queue") + 1)
-    changed = placed.select("row", F.when(F.col("moves") & accepted, F.col("queue")).when(
-        ~F.col("moves") & leaves, filled).alias("to")).filter("to is not null")
+    accepted = rows.sparkSession.createDataFrame(
+        [(source * (shards + 1) + target, n) for (source, target), n in flows.items()],
+        "queue int, accepted long")
+    changed = placed.join(F.broadcast(accepted), "queue", "left").select("row", F.when(
+        F.col("place") < F.col("accepted"), F.col("wish")).when(
+        F.col("wish").isNull() & leaves, filled).alias("to")).filter("to is not null")
     return stage(rows.join(changed, "row", "left").withColumn(
         "shard", F.coalesce("to", "shard").cast("int")).drop("to"), "shards")
 
 
+def _apart(rows: DataFrame, homes: DataFrame) -> int:
+    """The number of linked documents outside the shards that hold most of their groups."""
+    return rows.join(homes, "group").filter(~F.array_contains("homes", F.col("shard"))).count()
+
+
 def _table(values: dict[int, int], shards: int):
     return F.array(*[F.lit(values.get(k, 0)).cast("long") for k in range(shards)])
 
 
-def assign_shards(documents: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+def assign_shards(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     """One row per document: doc_id, size, text_crc32, shard and slot.
 
     Documents with equal texts are linked. The numbers of documents in two shards differ by one at
@@ -85,15 +113,22 @@ def assign_shards(documents: DataFrame, shards: int = SHARDS, rounds: int = ROUN
     rows = dense_positions(documents.select(
         "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"), F.xxhash64(text, F.length(text)).alias("group")),
-        [], ["doc_id", "group"], "row")
+        [], ["group", "doc_id"], "row")
     groups = rows.groupBy("group").agg((F.count(F.lit(1)) > 1).alias("linked"))
-    rows = stage(rows.withColumn("shard", (F.col("row") % shards).cast("int")).join(
-        stage(groups, "groups"), "group"), "shards")
-    room = max(1, rows.count() // shards)
-    for _ in range(rounds):
-        moved = _one_round(rows, shards, room)
+    rows = stage(rows.join(stage(groups, "groups"), "group"), "rows")
+    total = rows.count()
+    room = max(1, total // shards)
+    rows = rows.withColumn("shard", F.floor(F.col("row") * shards / max(1, total)).cast("int"))
+    homes = stage(_homes(rows, room), "homes")
+    apart = _apart(rows, homes)
+    while apart:
+        moved = _one_round(rows, shards, homes)
         if moved is None:
             break
+        homes = stage(_homes(moved, room), "homes")
+        before, apart = apart, _apart(moved, homes)
+        if apart >= before:
+            break
         rows = moved
     return dense_positions(rows, ["shard"], ["group", "row"], "slot").select(
         "doc_id", "size", "text_crc32", "shard", "slot")

@@ -48,6 +48,20 @@ def test_shards_are_even_and_keep_copies_together(spark):
         assert len({r.shard for r in found if r.doc_id >= 100 and r.doc_id % 5 == k}) == 1
 
 
+@pytest.mark.parametrize("copies, most_apart", [(2, 0), (5, 0), (3, 6)])
+def test_copies_meet_where_every_text_has_some(spark, copies, most_apart):
+    rows = [(i, f"text {i % (90 // copies)}") for i in range(90)]
+    found = sharding.assign_shards(spark.createDataFrame(rows, DOCUMENT), shards=9).collect()
+    assert [sum(r.shard == k for r in found) for k in range(9)] == [10] * 9
+    assert len({(r.text_crc32, r.shard) for r in found}) - 90 // copies <= most_apart
+
+
+def test_moves_between_full_shards_need_a_way_back():
+    assert sharding._accepted({(0, 1): 3, (1, 2): 2, (2, 0): 5}, {}) == {(0, 1): 2, (1, 2): 2, (2, 0): 2}
+    assert sharding._accepted({(0, 1): 3}, {1: 2}) == {(0, 1): 2}
+    assert sharding._accepted({(0, 1): 3}, {}) == {}
+
+
 def test_recurring_line_templates_go_and_copied_documents_stay(spark):
     rng = random.Random(2)
     rows = [(i, " ".join(words(rng, 20)) + f"\nPage {i} of this great site was visited today by me")
