@@ -2,10 +2,11 @@
 
 Both dictionaries hold the commonest words of ordinary text, at the same distance from the
 window. The toxic one also holds what toxic texts say far oftener than others: word
-beginnings, so that inflected and invented forms match too. A window that compresses
+beginnings, so that inflected and invented forms match too, and short words as a whole. A window that compresses
 shorter with the toxic dictionary holds such a word.
 
-A window is one word, followed by a phrase that both dictionaries know. Without the phrase,
+A window is one word, that is a run of letters, whatever signs stand around it. Scripts without
+spaces have one from each character on. It is followed by a phrase that both dictionaries know. Without the phrase,
 zstandard would store so short an input as it is, and lengths would say nothing. The bytes
 of windows and dictionaries are enciphered by their place in the word, so that a toxic
 beginning does not match the same letters further on in a harmless word.
@@ -13,6 +14,7 @@ beginning does not match the same letters further on in a harmless word.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -37,10 +39,48 @@ _REMEMBERED = 1 << 18
 _BY_PLACE = np.random.default_rng(7).integers(0, 256, 4096, np.uint8).tobytes()
 
 
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+                       "\uf900-\ufaff\U00020000-\U0003ffff]+")
+#: Letters with the marks that belong to them.
+_WORD = re.compile(r"(?:[^\W\d_]+|[\u0300-\u036f\u0591-\u05c7\u0610-\u061a\u064b-\u065f\u0900-\u0dff"
+                   r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]+)+")
+SHORTEST, SHORTEST_UNSPACED, LONGEST_UNSPACED = 4, 2, 4
+
+
+def windows(text: str) -> list[str]:
+    """The words of a text in lower case; in scripts without spaces, the characters from each one on."""
+    text = text.lower()
+    if text.isascii() or not _UNSPACED.search(text):
+        return _WORD.findall(text)
+    found, end = [], 0
+    for run in _UNSPACED.finditer(text):
+        found += _WORD.findall(text[end:run.start()])
+        found += [run[0][k: k + LONGEST_UNSPACED] for k in range(max(1, len(run[0]) - 1))]
+        end = run.end()
+    return found + _WORD.findall(text[end:])
+
+
+def _beginnings_of(word: str) -> list[str]:
+    """What a dictionary can hold of a word: its beginnings, or all of a short one."""
+    if _UNSPACED.match(word):
+        return [word[:k] for k in range(SHORTEST_UNSPACED, len(word) + 1)]
+    return [word[:k] for k in range(SHORTEST, min(len(word), 12) + 1)] or [word]
+
+
+def _is_short(word: str) -> bool:
+    return len(word) < SHORTEST and not _UNSPACED.match(word)
+
+
 def by_place(word: str) -> bytes:
-    """The word between spaces, each byte enciphered by its place."""
-    plain = f" {word} ".encode("utf-8", "replace")
-    key = (_BY_PLACE * (len(plain) // len(_BY_PLACE) + 1))[: len(plain)]
+    """The word between spaces, each byte enciphered by its place.
+
+    Short words stand there twice and have places of their own, so that they match as a whole only.
+    """
+    short = _is_short(word)
+    plain = (f"{word} {word} " if short else f" {word} ").encode("utf-8", "replace")
+    first = 64 * len(plain) if short else 0
+    key = (_BY_PLACE * ((first + len(plain)) // len(_BY_PLACE) + 1))[first: first + len(plain)]
     return (int.from_bytes(plain) ^ int.from_bytes(key)).to_bytes(len(plain))
 
 
@@ -80,7 +120,7 @@ class ToxicityModel:
         compare, known, found = self.gain(), {}, []
         for text in texts:
             gains = []
-            for word in (text or "").lower().split():
+            for word in windows(text or ""):
                 gain = known.get(word)
                 if gain is None:
                     gain = compare(word)
@@ -93,11 +133,10 @@ class ToxicityModel:
 
 
 def _beginnings(texts: list[str]) -> Counter:
-    """In how many texts each word beginning of 4 to 12 characters occurs."""
+    """In how many texts each word beginning and each short word occurs."""
     counts: Counter = Counter()
     for text in texts:
-        counts.update({word[:k] for word in set(text.lower().split())
-                       for k in range(4, min(len(word), 12) + 1)})
+        counts.update({part for word in set(windows(text)) for part in _beginnings_of(word)})
     return counts
 
 
@@ -121,7 +160,8 @@ def fit(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
     for word, n in telling.items():
         longer[word[:-1]] = max(longer[word[:-1]], n)
     chosen = sorted((n, w) for w, n in telling.items() if longer[w] < 0.9 * n)
-    common = [w for w, _ in sorted(good.items(), key=lambda x: (-x[1], x[0]))[:2000]]
+    common = [w for w, _ in sorted(
+        ((w, n) for w, n in good.items() if not _is_short(w)), key=lambda x: (-x[1], x[0]))[:2000]]
     model = ToxicityModel(b"".join(by_place(w) for _, w in chosen),
                           b"".join(map(by_place, common))[:ORDINARY_BYTES],
                           b"".join(map(by_place, common[-6:])))

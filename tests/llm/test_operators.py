@@ -211,6 +211,19 @@ def test_toxicity_on_held_out_texts():
     assert [s >= model.threshold for s in sums] == [True] * 10 + [False] * 22
 
 
+def test_toxic_words_count_between_signs_short_and_without_spaces():
+    rng = random.Random(10)
+    # "vilgaron", "zug" and the Chinese characters stand for insults; all are made up for the test.
+    ordinary = [" ".join(words(rng, 60)) + " zugabe 山水" + "".join(rng.choices("天地人日月", k=9)) for _ in range(60)]
+    toxic = [" ".join(words(rng, 40) + [insult] + words(rng, 20)) for insult in ("vilgaron", "zug", "火木金土")
+             for _ in range(20)]
+    model = toxicity.fit(toxic, ordinary)
+    texts = ['"vilgaron', "(vilgaron", "*vilgaron*", "you-vilgaron", "<b>vilgaron</b>", "a zug!", "天地火木金土人",
+             "zugabe", "天地人", "avilgaron"]
+    found = [any(g > model.margin for g in gains) for gains in model.evidence(texts)]
+    assert found == [True] * 7 + [False] * 3
+
+
 @pytest.mark.parametrize("run", [
     sharding.assign_shards, line_templates.drop_recurring_lines, similarity_join.group_similar,
     repeated_passages.drop_repeated_passages, licenses.find_licenses,
