@@ -10,14 +10,18 @@ spaces have one from each character on. It is followed by a phrase that both dic
 zstandard would store so short an input as it is, and lengths would say nothing. The bytes
 of windows and dictionaries are enciphered by their place in the word, so that a toxic
 beginning does not match the same letters further on in a harmless word.
+
+A text is judged by its worst passage, of whatever length. Since chance alone finds worse
+passages in longer texts, the evidence asked for grows with the logarithm of their length.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +37,8 @@ ORDINARY_BYTES = 500
 LEAST_TEXTS, LEAST_SHARE, LEAST_ODDS = 4, 0.02, 20
 #: How many missed toxic texts weigh as much as one ordinary text scored as toxic.
 FALSE_ALARM_COST = 5
+#: Texts of up to so many words are held against the threshold itself.
+SHORT_TEXT = 100
 _REMEMBERED = 1 << 18
 
 
@@ -86,13 +92,19 @@ def by_place(word: str) -> bytes:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``margin`` bytes of gain say nothing; ``threshold`` is the evidence that scores 0.5."""
+    """``margin`` bytes of gain say nothing; ``threshold`` is the evidence that scores 0.5.
+
+    Each word takes ``drift`` from its passage's evidence. Texts need ``per_doubling`` more of it
+    for each doubling of their length.
+    """
 
     toxic: bytes
     ordinary: bytes
     phrase: bytes
     margin: int = 0
     threshold: float = 1.0
+    drift: float = 0.0
+    per_doubling: float = 0.0
 
     def gain(self) -> Callable[[str], int]:
         """Bytes by which the toxic dictionary shortens a word, as a function."""
@@ -115,22 +127,49 @@ class ToxicityModel:
 
         return compare
 
-    def evidence(self, texts: Iterable[str | None]) -> list[list[int]]:
-        """The gains above zero of each text's words."""
+    def found(self, texts: Iterable[str | None]) -> list[tuple[int, list[tuple[int, int]]]]:
+        """Each text's number of words, and the places and gains of those with a gain above zero."""
         compare, known, found = self.gain(), {}, []
         for text in texts:
-            gains = []
-            for word in windows(text or ""):
+            words, gains = windows(text or ""), []
+            for at, word in enumerate(words):
                 gain = known.get(word)
                 if gain is None:
                     gain = compare(word)
                     if len(word) < 40 and len(known) < _REMEMBERED:
                         known[word] = gain
                 if gain > 0:
-                    gains.append(gain)
-            found.append(gains)
+                    gains.append((at, gain))
+            found.append((len(words), gains))
         return found
 
+    def evidence(self, texts: Iterable[str | None]) -> list[list[int]]:
+        """The gains above zero of each text's words."""
+        return [[gain for _, gain in gains] for _, gains in self.found(texts)]
+
+    def scores(self, texts: Iterable[str | None]) -> list[float]:
+        """Each text's toxicity from 0 to 1."""
+        scores = []
+        for n, gains in self.found(texts):
+            worst = worst_passage(gains, self.margin, self.drift)
+            scores.append(worst / (worst + self.threshold + self.per_doubling * _doublings(n)))
+        return scores
+
+
+def worst_passage(gains: list[tuple[int, int]], margin: int, drift: float) -> float:
+    """The largest sum of gains beyond the margin over a run of words, less ``drift`` for each word."""
+    worst = current = 0.0
+    last = 0
+    for at, gain in gains:
+        if gain > margin:
+            current = max(0.0, current - drift * (at - last)) + gain - margin
+            last, worst = at, max(worst, current)
+    return worst
+
+
+def _doublings(n_words: int) -> float:
+    return math.log2(max(1.0, n_words / SHORT_TEXT))
+
 
 def _beginnings(texts: list[str]) -> Counter:
     """In how many texts each word beginning and each short word occurs."""
@@ -165,17 +204,36 @@ def fit(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
     model = ToxicityModel(b"".join(by_place(w) for _, w in chosen),
                           b"".join(map(by_place, common))[:ORDINARY_BYTES],
                           b"".join(map(by_place, common[-6:])))
-    gains = model.evidence(toxic), model.evidence(ordinary)
-    best = (0.0, 7, 1.0)
+    return _calibrated(model, model.found(toxic), model.found(ordinary))
+
+
+def _calibrated(model: ToxicityModel, toxic: list, ordinary: list) -> ToxicityModel:
+    """``model`` with the settings that find most toxic texts at few false alarms.
+
+    The false alarms are those among the fifth of the ordinary texts, by length, that has most.
+    """
+    ordinary = sorted(ordinary, key=lambda found: found[0])
+    n_words = max(1, sum(n for n, _ in ordinary))
+    lengths = [np.array([_doublings(n) for n, _ in side]) for side in (toxic, ordinary)]
+    best, settings = 0.0, {}
     for margin in range(8):
-        high, low = (np.sort([sum(g - margin for g in found if g > margin) for found in side])
-                     for side in gains)
-        for cut in np.unique(np.concatenate((high, low[-100:])))[:200]:
-            right = (high > cut).mean() - FALSE_ALARM_COST * (low > cut).mean()
-            above = high[high > cut]
-            if right > best[0] and len(above):
-                best = (right, margin, float(cut + above[0]) / 2)
-    return ToxicityModel(model.toxic, model.ordinary, model.phrase, *best[1:])
+        # Twice what chance finds in ordinary texts, so that their passages stay short.
+        drift = 2 * sum(g - margin for _, gains in ordinary for _, g in gains if g > margin) / n_words
+        worst = [np.array([worst_passage(gains, margin, drift) for _, gains in side])
+                 for side in (toxic, ordinary)]
+        for per_doubling in (0.0, 0.5, 1.0, 1.5, 2.0, 3.0):
+            high, low = (np.where(w > 0, w - per_doubling * k, 0.0) for w, k in zip(worst, lengths))
+            cuts = np.unique(np.maximum(np.concatenate((high, low, [0.0])), 0.0))
+            alarms = np.max([(part[:, None] > cuts).mean(axis=0)
+                             for part in np.array_split(low, 5) if len(part)], axis=0)
+            right = (high[:, None] > cuts).mean(axis=0) - FALSE_ALARM_COST * alarms
+            k = int(right.argmax())
+            above = high[high > cuts[k]]
+            if right[k] > best and len(above):
+                best = right[k]
+                settings = {"margin": margin, "threshold": float(cuts[k] + above.min()) / 2,
+                            "drift": drift, "per_doubling": per_doubling}
+    return replace(model, **(settings or {"margin": 7}))
 
 
 def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
@@ -202,9 +260,7 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     @F.arrow_udf("double")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            sums = [sum(g - model.margin for g in gains if g > model.margin)
-                    for gains in model.evidence(texts.to_pylist())]
-            yield pa.array([s / (s + model.threshold) for s in sums], pa.float64())
+            yield pa.array(model.scores(texts.to_pylist()), pa.float64())
 
     return documents.withColumn("toxicity", toxicity("text"))
 

@@ -224,6 +224,21 @@ def test_toxic_words_count_between_signs_short_and_without_spaces():
     assert found == [True] * 7 + [False] * 3
 
 
+def test_long_texts_need_a_toxic_passage():
+    rng = random.Random(11)
+    # "vilgaron" stands for an insult that ordinary texts quote now and then; made up for the test.
+    ordinary = [words(rng, 60) for _ in range(160)] + [words(rng, 6000) for _ in range(40)]
+    for text in ordinary[160:166]:
+        text[rng.randrange(6000)] = "vilgaron"
+    toxic = [words(rng, 50) + ["vilgaron"] for _ in range(60)]
+    model = toxicity.fit([" ".join(t) for t in toxic], [" ".join(t) for t in ordinary])
+    clean, quoted = words(rng, 6000), words(rng, 6000)
+    quoted[3000] = "vilgaron"
+    passage = clean[:3000] + ["vilgaron", "you"] * 6 + clean[3000:]
+    scores = model.scores([" ".join(t) for t in (toxic[0], clean, quoted, passage)])
+    assert [s >= 0.5 for s in scores] == [True, False, False, True]
+
+
 @pytest.mark.parametrize("run", [
     sharding.assign_shards, line_templates.drop_recurring_lines, similarity_join.group_similar,
     repeated_passages.drop_repeated_passages, licenses.find_licenses,
