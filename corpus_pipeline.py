@@ -7,16 +7,25 @@ folder and reads it back, so a lost executor never costs more than the stage at
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartflow.llm import (decontamination, line_templates, packing, similarity_join, toxicity)
 from chartflow.llm.queries import held_out
+from chartflow.operators.sequence import dense_positions
 from chartflow.sources.scratch import stage
 from chartflow.sources.tables import read_table
 
 
+def _by_row(docs: DataFrame, function: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``function`` of ``docs`` with each row's place by id as its id, as ids can be missing or repeated."""
+    rows = dense_positions(docs.withColumnRenamed("doc_id", "_given_id"), [],
+                           [F.col("_given_id").asc_nulls_last()], "doc_id")
+    return function(rows).drop("doc_id").withColumnRenamed("_given_id", "doc_id").select(docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a model trained on the labels scores as toxic."""
     labels = read_table(spark, sf_dir, "labels")
@@ -25,17 +34,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines whose template recurs across documents from the texts."""
-    return line_templates.drop_recurring_lines(docs).select(docs.columns)
+    return _by_row(docs, line_templates.drop_recurring_lines)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of exact and near copies."""
-    return similarity_join.keep_one_of_each_group(docs)
+    return _by_row(docs, similarity_join.keep_one_of_each_group)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold benchmark items."""
-    return decontamination.drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    items = read_table(spark, sf_dir, "benchmark")
+    return _by_row(docs, lambda rows: decontamination.drop_leaks(rows, items))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from chartflow.llm import (decontamination, fingerprints, licenses, line_templates, packing,
                            repeated_passages, sharding, similarity_join, toxicity, warc)
 from chartflow.session import run_folder
@@ -152,6 +153,17 @@ def test_groups_match_brute_force(spark):
         i: (len(sets[i]), group[i]) for i in range(len(sets))}
 
 
+def test_rows_with_missing_or_repeated_ids_are_prepared_like_others(spark):
+    rng = random.Random(12)
+    copied, other = " ".join(words(rng, 30)), " ".join(words(rng, 30))
+    rows = [(7, copied), (7, copied), (9, copied), (None, copied), (None, other), (None, other)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, DOCUMENT), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(7, copied), (None, other)], key=str)
+    own = [" ".join(words(rng, 12)) for _ in range(12)]
+    pages = spark.createDataFrame([(None, f"{text}\nSubscribe to our weekly news") for text in own], DOCUMENT)
+    assert {r.text for r in corpus_pipeline.drop_recurring_lines(spark, pages, "").collect()} == set(own)
+
+
 def test_packed_pieces_hold_every_token_once(spark, odd_documents):
     tokenizer = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
     pieces = packing.pack(odd_documents, vocabulary("byte_bpe_50k.tiktoken")).orderBy("doc_id", "start").collect()
