@@ -5,17 +5,55 @@ unwrapped provider items during extraction) is written as Parquet under the
 session's shared folder and read back. That computes it exactly once, cuts
 the lineage, and survives the loss of an executor, since the files live in
 the shared folder rather than on the executor that computed them.
+
+Such a table needs room only while something still reads it: shuffle files go
+as soon as the write that made them is done, and :func:`settled` deletes the
+tables staged on the way to a result once that result is stored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from chartflow.session import run_folder
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+#: Folders staged since each enclosing ``settled`` began, innermost last.
+_staged: list[list[str]] = []
+
 
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under a new folder named for ``name`` and return it read back."""
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    if _staged:
+        _staged[-1].append(path)
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run wrote, wherever the shared folder lies."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def settled(build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store what ``build`` returns, then delete what was staged on the way to it."""
+    _staged.append([])
+    try:
+        result = build()
+    finally:
+        made = _staged.pop()
+    stored = stage(result, name)
+    for path in made:
+        delete_folder(stored.sparkSession, path)
+    return stored

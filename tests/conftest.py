@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import pytest
@@ -6,11 +5,6 @@ import pytest
 from chartflow.session import build_session
 
 
-def data_dir(scale: str) -> str:
-    """The folder of one data scale under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="chartflow-tests", shuffle_partitions=8)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartflow.operators import analytics, staging
 from chartflow.sources.tables import read_table
-from conftest import data_dir
+from folders import data_dir
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

@@ -5,7 +5,7 @@ import pytest
 from chartflow.oracles import JSON_ORACLES, ORACLES
 from chartflow.plans import jobs
 from compare import assert_same
-from conftest import data_dir
+from folders import data_dir
 
 BUILD_TIME = ("dbt_updated_at", "dbt_created_at")
 

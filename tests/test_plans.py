@@ -3,7 +3,7 @@
 import pytest
 
 from chartflow.plans import jobs
-from conftest import data_dir
+from folders import data_dir
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 

@@ -5,7 +5,7 @@ import datetime as dt
 from chartflow.plans import pipeline
 from chartflow.plans.model import Model
 from chartflow.session import run_folder
-from conftest import data_dir
+from folders import data_dir
 
 BUILD_TS = dt.datetime(2024, 7, 1, 6)
 
