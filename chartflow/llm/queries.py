@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartflow.llm import (decontamination, licenses, line_templates, packing, repeated_passages,
-                           sharding, similarity_join, toxicity, warc)
+from chartflow.llm import (decontamination, divergence, licenses, line_templates, packing,
+                           repeated_passages, sharding, similarity_join, toxicity, warc)
 from chartflow.session import run_folder
 from chartflow.sources.tables import read_table
 
@@ -86,3 +86,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score(documents.select("doc_id", "text"), model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How the sources of each language differ from each other, and each one's telling terms."""
+    return divergence.source_divergence(read_table(spark, root, "documents"))
