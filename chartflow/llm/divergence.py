@@ -1,24 +1,20 @@
 """How far the sources of a language differ in the words they use.
 
-Every document becomes an exact sparse vector of term counts (``CountVectorizer`` with a least
-number of documents and no limit on the vocabulary). The vectors are summed per source and
-language, still sparse. A term's weight in a source is its share of the source's terms, with one
-occurrence added everywhere, in parts of a thousand million; all sums are whole numbers.
+Every document becomes an exact sparse vector of term counts, and the vectors are summed per source
+and language. Only terms in a least number of the language's documents count; the vocabulary has no
+other limit, so it stays a table like the counts themselves and never meets in one place. A term's
+weight in a source is its share of the source's terms, with one occurrence added everywhere, in
+parts of a thousand million; all sums are whole numbers.
 
 Two sources differ by ``(p - q)**2 / q``, rounded down, summed over the vocabulary. Most terms are
 missing from most sources, where their weight is one constant per source. So only terms that both
 sources have are compared term by term; the rest is added up from how often each count occurs.
-
-``CountVectorizer`` brings its vocabulary to the driver. Where the corpus has more than
-``MODEL_TERMS`` terms, several models share them out by hash, each of a bounded size.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,51 +26,27 @@ LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LEAST_DOCUMENTS = 3
 #: The share of all terms is measured in these parts.
 SCALE = 1_000_000_000
-#: About how many terms one model's vocabulary may have.
-MODEL_TERMS = 1 << 20
-#: One term in so many is counted to learn how many models are needed.
-_SAMPLED = 64
-_MOST_TERMS = (1 << 31) - 1
 
 
-def _documents(documents: DataFrame) -> DataFrame:
-    """(lang, source, terms) of each document; a term carries its language, so one model serves all."""
+def term_counts(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
+    """Occurrences of each term that is in at least ``least_documents`` of a language's documents.
+
+    Columns: lang, source, term, count, everywhere (the count in all sources) and once (true in one
+    of the term's sources, to count terms by).
+    """
     lang, source, text = (F.coalesce(F.col(c), F.lit("")) for c in ("lang", "source", "text"))
     terms = F.array_remove(F.split(F.translate(text, LETTERS, LETTERS.lower()), NOT_TERM), "")
-    return documents.select(lang.alias("lang"), source.alias("source"),
-                            F.transform(terms, lambda t: F.concat_ws(" ", lang, t)).alias("terms"))
-
-
-def _models(rows: DataFrame, least_documents: int, model_terms: int) -> int:
-    """How many models keep each vocabulary near ``model_terms``."""
-    sample = rows.select(F.explode(F.array_distinct(F.filter(
-        "terms", lambda t: F.pmod(F.xxhash64(t), F.lit(_SAMPLED)) == 0))).alias("term"))
-    kept = sample.groupBy("term").count().filter(F.col("count") >= least_documents).count()
-    return 1 + kept * _SAMPLED // model_terms
-
-
-def term_counts(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS,
-                model_terms: int = MODEL_TERMS) -> DataFrame:
-    """(lang, source, term, count) of the terms in at least ``least_documents`` of a language's documents."""
-    rows = stage(_documents(documents), "terms")
-    spark, models, parts = rows.sparkSession, _models(rows, least_documents, model_terms), []
-    # Fitting fails on an empty vocabulary, so a blank term that no document has is always kept.
-    blank = spark.range(least_documents).select(F.array(F.lit("")).alias("terms"))
-    for k in range(models):
-        own = rows if models == 1 else rows.withColumn("terms", F.filter(
-            "terms", lambda t: F.pmod(F.xxhash64(t, F.lit(1)), F.lit(models)) == k))
-        model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(least_documents),
-                                vocabSize=_MOST_TERMS).fit(own.select("terms").union(blank))
-        vector = F.unwrap_udt("vector")
-        entries = F.arrays_zip(vector["indices"].alias("at"), vector["values"].alias("n"))
-        sums = (model.transform(own).select("lang", "source", F.explode(entries).alias("x"))
-                .groupBy("lang", "source", "x.at").agg(F.sum("x.n").cast("long").alias("count")))
-        vocabulary = model.vocabulary
-        names = spark.createDataFrame(pa.table({
-            "at": pa.array(range(len(vocabulary)), pa.int32()),
-            "term": [t.rpartition(" ")[2] for t in vocabulary]}))
-        parts.append(stage(sums.join(names, "at").select("lang", "source", "term", "count"), "term_counts"))
-    return reduce(DataFrame.unionByName, parts)
+    # In order, a term's first place in a document is where the one before differs.
+    rows = documents.select(lang.alias("lang"), source.alias("source"), F.sort_array(terms).alias("terms"))
+    places = F.arrays_zip("terms", F.array_prepend("terms", F.lit("")).alias("before"))
+    sums = (rows.select("lang", "source", F.explode(places).alias("x")).filter("x.terms is not null")
+            .groupBy("lang", "source", F.col("x.terms").alias("term"))
+            .agg(F.count(F.lit(1)).alias("count"), F.count_if(F.expr("x.terms != x.before")).alias("documents")))
+    of_term = Window.partitionBy("lang", "term")
+    return (sums.withColumn("documents", F.sum("documents").over(of_term))
+            .withColumn("everywhere", F.sum("count").over(of_term))
+            .withColumn("once", F.col("source") == F.min("source").over(of_term))
+            .filter(F.col("documents") >= least_documents).drop("documents"))
 
 
 def _weight(count: str, total: str) -> Column:
@@ -113,7 +85,7 @@ def _pairs(weights: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def source_divergence(documents: DataFrame, most_terms: int = 200,
-                      least_documents: int = LEAST_DOCUMENTS, model_terms: int = MODEL_TERMS) -> DataFrame:
+                      least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """How sources of one language differ: lang, source, part, item, value and rank.
 
     Part ``pair`` ranks every other source of the language by how far it differs; part ``term``
@@ -122,10 +94,7 @@ def source_divergence(documents: DataFrame, most_terms: int = 200,
     terms is compared like any other; where a language keeps no term, all its sources differ by 0.
     Repeated rows count as documents of their own. Other columns are ignored.
     """
-    of_term = Window.partitionBy("lang", "term")
-    counts = stage(term_counts(documents, least_documents, model_terms).select(
-        "*", F.sum("count").over(of_term).alias("everywhere"),
-        (F.col("source") == F.min("source").over(of_term)).alias("once")), "shares")
+    counts = stage(term_counts(documents, least_documents), "term_counts")
     sizes = counts.groupBy("lang").agg(F.count_if("once").alias("terms"), F.sum("count").alias("lang_total"))
     groups = documents.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source")]).distinct()
     groups = groups.join(counts.groupBy("lang", "source").agg(F.sum("count").alias("total")),

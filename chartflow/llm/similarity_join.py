@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartflow.llm.bitmap import bitmap_of, holds
-from chartflow.llm.components import components
+from chartflow.operators.components import components
 from chartflow.llm.hashing import mix, text_slices, word_hashes, word_runs
 from chartflow.sources.scratch import stage
 
