@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartflow.llm import (decontamination, divergence, licenses, line_templates, packing,
-                           repeated_passages, sharding, similarity_join, toxicity, warc)
+from chartflow.llm import (centroids, decontamination, divergence, licenses, line_templates, packing,
+                           repeated_passages, sharding, similarity_join, toxicity, vector_search, warc)
 from chartflow.session import run_folder
 from chartflow.sources.tables import read_table
 
@@ -91,3 +91,13 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def source_divergence(spark: SparkSession, root: str) -> DataFrame:
     """How the sources of each language differ from each other, and each one's telling terms."""
     return divergence.source_divergence(read_table(spark, root, "documents"))
+
+
+def best_vector_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten vectors with the greatest inner product for every hundredth vector by id."""
+    return vector_search.top_matches(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's cluster after ten rounds of exact k-means."""
+    return centroids.cluster_vectors(read_table(spark, root, "embeddings"))
