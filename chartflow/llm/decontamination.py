@@ -28,23 +28,19 @@ MIN_WORDS = 5
 MIN_COVERAGE = 0.5
 
 
-def tile(places: list[tuple[int, int]], size: int) -> list[tuple[int, int, int]]:
+def tile(here: np.ndarray, there: np.ndarray, size: int, words: int) -> list[tuple[int, int, int]]:
     """Tiles (document word, item word, length) of the greedy cover, longest first.
 
-    ``places`` are the pairs of positions at which equal runs of ``size`` words start.
-    Equally long matches are taken in the document's order.
+    Equal runs of ``size`` words start at ``here`` in the document and ``there`` in the item of
+    ``words`` words. Equally long matches are taken in the document's order.
     """
-    matches, previous = [], None
-    for diagonal, at in sorted({(there - here, here) for here, there in places}):
-        if previous == (diagonal, at - 1):
-            matches[-1][0] -= 1
-        else:
-            matches.append([-size, at, at + diagonal])
-        previous = (diagonal, at)
-    heap = [tuple(m) for m in matches]
+    diagonal, here = np.unique(np.stack([there - here, here]), axis=1)
+    new = np.flatnonzero((np.diff(diagonal, prepend=np.nan) != 0) | (np.diff(here, prepend=-2) != 1))
+    lengths = np.diff(new, append=len(here)) + size - 1
+    heap = list(zip((-lengths).tolist(), here[new].tolist(), (here + diagonal)[new].tolist()))
     heapq.heapify(heap)
     here_done, there_done, tiles = set(), set(), []
-    while heap:
+    while heap and len(there_done) < words:
         length, here, there = heapq.heappop(heap)
         free, run = [], 0
         for k in range(-length):
@@ -101,25 +97,23 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_words: int = MIN_
     known = _seeds(items, min_words)
     seeds = _seeds(texts, min_words, bitmap_of(known, "seed"))
     pairs = (seeds.select(F.col("id").alias("doc_id"), "seed", F.col("place").alias("here"))
-             .join(known.withColumnsRenamed({"id": "item_id", "place": "there"}), "seed")
-             .groupBy("doc_id", "item_id")
-             .agg(F.max("words").alias("item_words"),
-                  F.collect_set(F.struct("here", "there")).alias("places"))
-             .filter(F.size("places") * min_words >= F.col("item_words") * min_coverage))
-
-    def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [tile([(p["here"], p["there"]) for p in places], min_words)
-                     for places in batch.column("places").to_pylist()]
-            yield pa.record_batch({
-                "doc_id": batch.column("doc_id"), "item_id": batch.column("item_id"),
-                "item_words": batch.column("item_words"),
-                "covered_words": pa.array([sum(t[2] for t in tiles) for tiles in found], pa.int32()),
-                "tiles": pa.array([len(tiles) for tiles in found], pa.int32())})
+             .join(known.withColumnsRenamed({"id": "item_id", "place": "there"}), "seed"))
+
+    def cover(rows: pa.Table) -> pa.Table:
+        words, here, there = (rows.column(c).to_numpy() for c in ("words", "here", "there"))
+        most = int(words.max())
+        # Fewer seeds than this cannot cover enough, even if no two overlap.
+        enough = len(rows) * min_words >= most * min_coverage
+        tiles = tile(here, there, min_words, most) if enough else []
+        covered = pa.array([sum(t[2] for t in tiles)], pa.int32())
+        return pa.table([*rows.select(["doc_id", "item_id"]).slice(0, 1).columns, pa.array([most], pa.int32()),
+                         covered, pa.array([len(tiles)], pa.int32())],
+                        names=["doc_id", "item_id", "item_words", "covered_words", "tiles"])
 
     kinds = {name: pairs.schema[name].dataType.simpleString() for name in ("doc_id", "item_id")}
-    return (pairs.mapInArrow(cover, f"doc_id {kinds['doc_id']}, item_id {kinds['item_id']}, "
-                                    "item_words int, covered_words int, tiles int")
+    return (pairs.groupBy("doc_id", "item_id").applyInArrow(
+                cover, f"doc_id {kinds['doc_id']}, item_id {kinds['item_id']}, "
+                       "item_words int, covered_words int, tiles int")
             .withColumn("coverage", F.col("covered_words") / F.col("item_words"))
             .filter(F.col("coverage") >= min_coverage))
 

@@ -128,6 +128,50 @@ def test_reordered_benchmark_passages_are_found(spark):
     assert [(r.doc_id, r.item_id, r.covered_words, r.tiles) for r in found] == [(1, 9, 40, 2)]
 
 
+def plain_tiling(document, item, size):
+    """Greedy string tiling by trying every pair of places in each round."""
+    here_done, there_done, tiles = set(), set(), 0
+    while True:
+        best = (size - 1, 0, 0)
+        for h in range(len(document)):
+            for t in range(len(item)):
+                n = 0
+                while (h + n < len(document) and t + n < len(item) and document[h + n] == item[t + n]
+                       and h + n not in here_done and t + n not in there_done):
+                    n += 1
+                best = max(best, (n, -h, -t))
+        length, h, t = best[0], -best[1], -best[2]
+        if length < size:
+            return len(there_done), tiles
+        here_done.update(range(h, h + length))
+        there_done.update(range(t, t + length))
+        tiles += 1
+
+
+def test_tiling_matches_trying_every_pair(spark):
+    rng = random.Random(11)
+    items = {k: rng.choices("abcdefgh"[: 3 + k], k=30) for k in range(5)}
+    texts = {}
+    for k in range(30):
+        item = items[k % 5]
+        cut = rng.randrange(5, 25)
+        texts[k] = rng.choices("abxyz", k=8) + item[cut:] + rng.choices("abxyz", k=5) + item[:cut]
+    found = decontamination.find_leaks(
+        spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], DOCUMENT),
+        spark.createDataFrame([(k, " ".join(t)) for k, t in items.items()], "item_id long, text string"),
+        min_words=3, min_coverage=0.5).collect()
+    plain = {(d, i): plain_tiling(t, item, 3)[0] for d, t in texts.items() for i, item in items.items()}
+    assert {(r.doc_id, r.item_id): r.covered_words for r in found} == {
+        pair: covered for pair, covered in plain.items() if covered >= 15}
+
+
+def test_one_word_repeated_very_often_is_tiled(spark):
+    found = decontamination.find_leaks(
+        spark.createDataFrame([(1, "word " * 20000)], DOCUMENT),
+        spark.createDataFrame([(9, "word " * 60)], "item_id long, text string")).collect()
+    assert [(r.covered_words, r.tiles) for r in found] == [(60, 1)]
+
+
 def test_groups_match_brute_force(spark):
     rng = random.Random(5)
     texts = [None, "", " \t", "one two", "One  TWO"]
@@ -164,9 +208,24 @@ def test_rows_with_missing_or_repeated_ids_are_prepared_like_others(spark):
     assert {r.text for r in corpus_pipeline.drop_recurring_lines(spark, pages, "").collect()} == set(own)
 
 
+def test_stages_keep_columns_that_carry_helper_names(spark):
+    names = "doc_id long, text string, _id long, _part string, _offset long, _given_id long, _first long"
+    docs = spark.createDataFrame([(1, "a b c d e f", 5, "p", 6, 7, 8), (2, "a b c d e f", 5, "p", 6, 7, 8)], names)
+    for function in (corpus_pipeline.drop_recurring_lines, corpus_pipeline.keep_one_of_each_group):
+        assert tuple(function(spark, docs, "").orderBy("doc_id").first()) == (1, "a b c d e f", 5, "p", 6, 7, 8)
+
+
+def test_ids_of_special_tokens_and_endless_spaces_are_those_of_the_tokenizer():
+    with open(vocabulary("byte_bpe_50k.json"), encoding="utf-8") as file:
+        content = file.read()
+    encode, tokenizer = packing.text_encoder(content), Tokenizer.from_str(content)
+    for text in ("a<|endoftext|>b <|endoftext|>", " " * 1_000_000 + "x", "\n" * 1_000_000, "it's  Été 12 中文 \x00\x7f"):
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_pieces_hold_every_token_once(spark, odd_documents):
     tokenizer = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
-    pieces = packing.pack(odd_documents, vocabulary("byte_bpe_50k.tiktoken")).orderBy("doc_id", "start").collect()
+    pieces = packing.pack(odd_documents, vocabulary("byte_bpe_50k.json")).orderBy("doc_id", "start").collect()
     assert len({p.sequence_id for p in pieces}) == len(pieces)
     assert all(p.length & (p.length - 1) == 0 and p.length <= 1024 for p in pieces)
     for row in odd_documents.collect():
@@ -182,6 +241,30 @@ def test_license_notices_are_found_despite_small_changes(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(1, "MIT"), (4, "GPL-3.0")]
 
 
+NAMED = [
+    ("Creative Commons Attribution-NonCommercial 4.0 International License", "CC-BY-NC-4.0"),
+    ("Creative Commons Attribution-NoDerivatives 4.0 International License", "CC-BY-ND-4.0"),
+    ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License", "CC-BY-NC-SA-4.0"),
+    ("Creative Commons Attribution 4.0 International License", "CC-BY-4.0"),
+    ("Creative Commons Attribution 2.5 Generic License", "CC-BY-2.5"),
+    ("GNU General Public License, version 2", "GPL-2.0"), ("GNU General Public License, version 3", "GPL-3.0"),
+    ("GNU Lesser General Public License, version 2.1", "LGPL-2.1"),
+    ("GNU Affero General Public License, version 3", "AGPL-3.0")]
+
+
+def test_licences_of_a_family_are_told_apart(spark):
+    rows = [(k, f"Some words. This work is licensed under {'the' if 'GNU' in name else 'a'} {name}. More words.")
+            for k, (name, _) in enumerate(NAMED)]
+    rows += [(20, "Licensed under CC BY 4.0."), (21, "Licensed under CC BY-SA 4.0."),
+             (22, "This work is licensed under the GNU General Public License, version 7."),
+             (23, "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+                  "is hereby granted, provided that the above copyright notice and this permission notice appear in "
+                  "all copies. THE SOFTWARE IS PROVIDED AS IS")]
+    found = sorted((r.doc_id, r.license) for r in licenses.find_licenses(spark.createDataFrame(rows, DOCUMENT)).collect())
+    assert found == [(k, code) for k, (_, code) in enumerate(NAMED)] + [
+        (20, "CC-BY-4.0"), (21, "CC-BY-SA-4.0"), (23, "ISC")]
+
+
 def test_license_notices_are_found_inside_lines_and_across_them(spark):
     gpl = """/* Some tool.
      * This program is free software; you can redistribute it and/or
@@ -254,7 +337,7 @@ def test_long_texts_need_a_toxic_passage():
 @pytest.mark.parametrize("run", [
     sharding.assign_shards, line_templates.drop_recurring_lines, similarity_join.group_similar,
     repeated_passages.drop_repeated_passages, licenses.find_licenses,
-    lambda d: packing.pack(d, vocabulary("byte_bpe_50k.tiktoken")),
+    lambda d: packing.pack(d, vocabulary("byte_bpe_50k.json")),
     lambda d: toxicity.score(d, toxicity.fit([], []))])
 def test_odd_and_empty_tables(spark, odd_documents, run):
     run(odd_documents).collect()
