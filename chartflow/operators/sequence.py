@@ -21,6 +21,14 @@ from chartflow.operators.joins import join_null_safe
 from chartflow.sources.scratch import stage
 
 
+def unused_name(columns: Sequence[str], name: str) -> str:
+    """``name``, or the first with more underscores before it that no column has."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def dense_positions(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str],
                     name: str, partitions: int | None = None) -> DataFrame:
     """``df`` with ``name`` = 0, 1, ... within each group, following ``order``.
@@ -29,16 +37,16 @@ def dense_positions(df: DataFrame, groups: Sequence[str], order: Sequence[Column
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    part, row, first, offset = (unused_name(df.columns, c) for c in ("_part", "_id", "_first", "_offset"))
     ordered = (df.repartitionByRange(n, *groups, *order)
                .sortWithinPartitions(*groups, *order)
-               .withColumn("_part", F.spark_partition_id())
-               .withColumn("_id", F.monotonically_increasing_id()))
+               .withColumn(part, F.spark_partition_id())
+               .withColumn(row, F.monotonically_increasing_id()))
     ordered = stage(ordered, "positions")
-    runs = ordered.groupBy(*groups, "_part").agg(F.count(F.lit(1)).alias("_n"),
-                                                 F.min("_id").alias("_first"))
-    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(
+    runs = ordered.groupBy(*groups, part).agg(F.count(F.lit(1)).alias("_n"), F.min(row).alias(first))
+    before = Window.partitionBy(*groups).orderBy(part).rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return (join_null_safe(ordered, offsets.drop("_n"), [*groups, "_part"])
-            .withColumn(name, (F.col("_offset") + F.col("_id") - F.col("_first")).cast("long"))
-            .drop("_part", "_id", "_first", "_offset"))
+    offsets = runs.withColumn(offset, F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    return (join_null_safe(ordered, offsets.drop("_n"), [*groups, part])
+            .withColumn(name, (F.col(offset) + F.col(row) - F.col(first)).cast("long"))
+            .drop(part, row, first, offset))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chartflow.functions import expressions as X
 from chartflow.operators.dedupe import latest_per_key
-from chartflow.schemas import ARTIST_RECORD, FEATURE_RECORD, TRACK_RECORD
+from chartflow.schemas import ARTIST_RECORD, FEATURE_RECORD, RECORDS, TRACK_RECORD
 
 RAW_META = ["loaded_at", "run_date", "ingest_seq"]
 
@@ -44,6 +44,9 @@ REQUIRED_FIELDS = {
     "audio_features": ["track_id"],
 }
 
+# Staging keeps one record per value of this column.
+RECORD_KEYS = {"tracks": "track_id", "artists": "artist_name_key", "audio_features": "track_id"}
+
 
 def parse_records(raw: DataFrame, schema, keep_raw: bool = False) -> DataFrame:
     """Flatten ``raw_data`` into the record's fields next to the load columns.
@@ -75,6 +78,19 @@ def parsed_artists(raw_artists: DataFrame) -> DataFrame:
     return _keep_required(df, "artists").withColumn("artist_name_key", X.name_key("artist_name"))
 
 
+def valid_records(raw: DataFrame, entity: str) -> DataFrame:
+    """Parsed records of an entity that have its required fields, with their load columns."""
+    if entity == "artists":
+        return parsed_artists(raw)
+    return _keep_required(parse_records(raw, RECORDS[entity]), entity)
+
+
+def staged_columns(records: DataFrame, entity: str) -> DataFrame:
+    """The staging table of an entity from its newest valid record per key."""
+    return {"tracks": track_columns, "artists": artist_columns,
+            "audio_features": feature_columns}[entity](records)
+
+
 def track_columns(df: DataFrame) -> DataFrame:
     """Derive the 19 staged track columns from parsed track records."""
     duration = X.duration_in_ms("source", "duration_ms")

@@ -13,9 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartflow.operators import analytics, dimension, marts, providers, quality, staging, upsert
+from chartflow.operators import (analytics, dimension, identities, marts, neighbours, providers, quality,
+                                 recordings, staging, upsert)
+from chartflow.operators import response_errors as errors
 from chartflow.operators.dedupe import first_per_key
-from chartflow.plans import pipeline
+from chartflow.plans import daily, pipeline, reloads
 from chartflow.plans.model import Model
 from chartflow.schemas import ENTITIES, RAW_TABLE_OF
 from chartflow.session import run_folder
@@ -24,6 +26,7 @@ from chartflow.sources.raw_store import RawStore
 from chartflow.sources.scratch import stage
 from chartflow.sources.tables import read_table
 from chartflow.sources.versioned import VersionedTable
+from chartflow.sources.warehouse import Warehouse, lasting_folder
 
 AS_OF_DAY = dt.date(2024, 7, 1)
 
@@ -331,6 +334,17 @@ def artist_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return analytics.artist_name_variants(read_table(spark, root, "raw_tracks"))
 
 
+def artist_identities(spark: SparkSession, root: str) -> DataFrame:
+    """One identity per artist across providers and spellings."""
+    return identities.artist_identities(read_table(spark, root, "raw_artists"),
+                                        read_table(spark, root, "raw_tracks"))
+
+
+def similar_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """The ten tracks that sound most like each track with audio values."""
+    return neighbours.similar_tracks(Model(spark, root).stg_audio_features)
+
+
 # ---- provider responses --------------------------------------------------------------
 
 _TRACK_OUT = {
@@ -348,13 +362,14 @@ _ARTIST_OUT = ["run_date", "artist_id", "artist_name", "genres", "popularity", "
                "image_url", "source"]
 
 
-def _records(spark: SparkSession, root: str, shared: bool = False) -> providers.ProviderRecords:
+def _records(spark: SparkSession, root: str, shared: bool = False,
+             table: str = "api_responses") -> providers.ProviderRecords:
     """Every provider relation over the unwrapped responses.
 
     With ``shared`` the unwrapped items are stored once first, for jobs that
     derive many relations from them.
     """
-    items = providers.unwrap(read_table(spark, root, "api_responses"))
+    items = providers.unwrap(read_table(spark, root, table))
     return providers.ProviderRecords(stage(items, "items") if shared else items)
 
 
@@ -368,6 +383,16 @@ def response_health(spark: SparkSession, root: str) -> DataFrame:
     return providers.response_health(read_table(spark, root, "api_responses"))
 
 
+def response_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct error per provider and endpoint, how often it came, and when."""
+    return errors.response_errors(read_table(spark, root, "api_responses"))
+
+
+def audio_for_all_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Last.fm and Deezer tracks with the audio values of the same recording on Spotify."""
+    return recordings.audio_for_all_sources(_records(spark, root, True, "full_run_responses"))
+
+
 def repeated_fetches(spark: SparkSession, root: str) -> DataFrame:
     """Requests fetched more than once and the outcome of their latest attempt."""
     return providers.repeated_fetches(read_table(spark, root, "api_responses"))
@@ -536,3 +561,32 @@ def run_daily(spark: SparkSession, root: str) -> DataFrame:
     """The whole daily transform with its quality suite; rows per produced relation."""
     return pipeline.run_daily(spark, Model(spark, root).materialised(),
                               run_folder(spark, "warehouse"))
+
+
+# ---- lasting warehouses --------------------------------------------------------------
+
+RUN_COLUMNS = ["track_id", "track_name", "artist_name", "artist_surrogate_key", "primary_genre",
+               "artist_listener_count", "follower_count", "play_count", "popularity_normalised", "duration_ms",
+               "danceability", "energy", "valence", "mood_score", "era_bucket", "tempo_category", "source",
+               "run_date"]
+
+
+def run_from_responses(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Apply the run days that the data folder's warehouse lacks; the fact after the last of them.
+
+    The warehouse lasts: a later session finds the days applied so far and goes on after them.
+    """
+    house = Warehouse(spark, folder or lasting_folder(spark, root))
+    daily.apply_new_days(house, read_table(spark, root, "full_run_responses"))
+    return house.read("fct_audio_features").select(RUN_COLUMNS)
+
+
+def reload_stale_days(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Reload run days whose landing files are newer than their rows; what was done with each day.
+
+    The stored raw tables are read, never changed. What replaces their days is kept in ``folder``,
+    where a later call finds it; without one, each call starts from the stored tables.
+    """
+    stored = {entity: read_table(spark, root, table) for entity, table in RAW_TABLE_OF.items()}
+    house = Warehouse(spark, folder or run_folder(spark, "reloads"), stored)
+    return reloads.reload_stale_days(house, read_table(spark, root, "landed_files"))

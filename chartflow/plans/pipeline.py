@@ -46,7 +46,8 @@ def _record(entity: str, day: Column) -> Column:
     return F.struct(*fields)
 
 
-def canonical_records(records: providers.ProviderRecords) -> DataFrame:
+def canonical_records(records: providers.ProviderRecords,
+                      provider_rank: dict[str, int] = PROVIDER_RANK) -> DataFrame:
     """(entity, run_date, provider, arrival, record) for every normalised record.
 
     ``arrival`` orders records within a day: provider, then Last.fm chart
@@ -63,7 +64,7 @@ def canonical_records(records: providers.ProviderRecords) -> DataFrame:
                                      if f.name not in cols])
         parts.append(select_df.select(
             F.lit(entity).alias("entity"), "run_date", F.lit(provider).alias("provider"),
-            F.struct(F.lit(PROVIDER_RANK[provider]).alias("provider_rank"),
+            F.struct(F.lit(provider_rank[provider]).alias("provider_rank"),
                      stub_last.alias("part"), *providers.ARRIVAL).alias("arrival"),
             _record(entity, F.col("run_date")).alias("record")))
     out = parts[0]
@@ -85,11 +86,12 @@ def blocked_deezer_days(responses: DataFrame, records: providers.ProviderRecords
             .filter(~F.col("passed")).select("run_date"))
 
 
-def landable(responses: DataFrame, records: providers.ProviderRecords) -> DataFrame:
+def landable(responses: DataFrame, records: providers.ProviderRecords,
+             provider_rank: dict[str, int] = PROVIDER_RANK) -> DataFrame:
     """Canonical records with ingest_seq, without Deezer records of days under the minimum."""
     blocked = blocked_deezer_days(responses, records).withColumn("provider", F.lit("deezer"))
-    kept = canonical_records(records).join(F.broadcast(blocked), ["run_date", "provider"],
-                                           "left_anti")
+    kept = canonical_records(records, provider_rank).join(
+        F.broadcast(blocked), ["run_date", "provider"], "left_anti")
     return with_ingest_seq(kept)
 
 

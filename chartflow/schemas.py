@@ -74,7 +74,7 @@ LANDED_FILES = T.StructType([
 
 TABLE_SCHEMAS = {
     "raw_tracks": RAW_TABLE, "raw_artists": RAW_TABLE, "raw_audio_features": RAW_TABLE,
-    "api_responses": API_RESPONSES, "landed_files": LANDED_FILES,
+    "api_responses": API_RESPONSES, "full_run_responses": API_RESPONSES, "landed_files": LANDED_FILES,
 }
 
 RAW_TABLE_OF = {"tracks": "raw_tracks", "artists": "raw_artists",

@@ -27,10 +27,15 @@ _staged: list[list[str]] = []
 
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under a new folder named for ``name`` and return it read back."""
-    spark = df.sparkSession
-    path = run_folder(spark, name)
+    path = run_folder(df.sparkSession, name)
     if _staged:
         _staged[-1].append(path)
+    return stage_at(df, path)
+
+
+def stage_at(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder, free what the write shuffled, and return it read back."""
+    spark = df.sparkSession
     before = spark.conf.get(_CLEANUP)
     spark.conf.set(_CLEANUP, "true")
     try:
