@@ -14,43 +14,63 @@ from pyspark.sql import functions as F
 
 from chartflow.llm import (decontamination, line_templates, packing, similarity_join, toxicity)
 from chartflow.llm.queries import held_out
-from chartflow.operators.sequence import dense_positions
-from chartflow.sources.scratch import stage
+from chartflow.operators.sequence import dense_positions, unused_name
+from chartflow.sources.scratch import settled, stage
 from chartflow.sources.tables import read_table
 
 
-def _by_row(docs: DataFrame, function: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``function`` of ``docs`` with each row's place by id as its id, as ids can be missing or repeated."""
-    rows = dense_positions(docs.withColumnRenamed("doc_id", "_given_id"), [],
-                           [F.col("_given_id").asc_nulls_last()], "doc_id")
-    return function(rows).drop("doc_id").withColumnRenamed("_given_id", "doc_id").select(docs.columns)
+def _by_row(docs: DataFrame, function: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+    """``function`` of ``docs`` with each row's place as its id, as ids can be missing or repeated.
+
+    The result is stored and what was staged for it deleted. Rows without an id follow the others in
+    the order of their texts' hashes, so that they spread over all tasks.
+    """
+    given = unused_name(docs.columns, "_given_id")
+
+    def kept() -> DataFrame:
+        rows = dense_positions(docs.withColumnRenamed("doc_id", given), [],
+                               [F.col(given).asc_nulls_last(), F.xxhash64("text")], "doc_id")
+        return function(rows).drop("doc_id").withColumnRenamed(given, "doc_id").select(docs.columns)
+
+    return settled(kept, name)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that a model trained on the labels scores as toxic."""
+    """Drop documents that a model trained on the labels scores as toxic.
+
+    Null and empty texts are kept. Repeated rows get the same score and stay or go together.
+    """
     labels = read_table(spark, sf_dir, "labels")
     return toxicity.drop_toxic(docs, labels.filter(~held_out(F.col("doc_id"))))
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines whose template recurs across documents from the texts."""
-    return _by_row(docs, line_templates.drop_recurring_lines)
+    """Cut lines whose template recurs across documents from the texts.
+
+    All documents are kept, null texts as they are. Repeated rows are copies of one document, whose
+    lines do not recur for that reason alone.
+    """
+    return _by_row(docs, line_templates.drop_recurring_lines, "without_recurring_lines")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
-    return _by_row(docs, similarity_join.keep_one_of_each_group)
+    """Keep one document of each group of exact and near copies.
+
+    The one with the least id stays; of repeated rows exactly one. Texts without words, null ones
+    included, are no copies of each other and all stay.
+    """
+    return _by_row(docs, similarity_join.keep_one_of_each_group, "without_copies")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold benchmark items."""
+    """Drop documents that hold benchmark items. Null and short texts hold none and are kept."""
     items = read_table(spark, sf_dir, "benchmark")
-    return _by_row(docs, lambda rows: decontamination.drop_leaks(rows, items))
+    return _by_row(docs, lambda rows: decontamination.drop_leaks(rows, items), "without_leaks")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' token ids into training sequences."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    """Cut the documents' token ids into training sequences; a null text has its end mark alone."""
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 STAGES = [
