@@ -30,10 +30,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from chartflow.llm.bitmap import bitmap_of, holds
 from chartflow.llm.hashing import BYTE_VALUES, mix, prefix_sums, run_hash, text_slices
-from chartflow.sources.scratch import stage
+from chartflow.sources.scratch import settled, stage
 
 LENGTH = 100
 _PLACE = np.uint64((1 << 32) - 1)
+#: A span is packed into one number: its start, and its length in the last bits.
+_LENGTH_BITS = 16
+_LENGTH_MASK = (1 << _LENGTH_BITS) - 1
 
 
 def sampled_suffixes(data: np.ndarray, offsets: np.ndarray, length: int):
@@ -172,40 +175,58 @@ def _windows(texts: DataFrame, known, marked, length: int) -> DataFrame:
         counts = windows[keep]
         of = np.repeat(keep, counts)
         inner = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
-        return {"doc_id": ids.take(pa.array(of)), "start": start[of] + inner,
+        return {"doc_id": ids.take(pa.array(of)), "start": (start[of] + inner).astype(np.int32),
                 "window": part(of, inner, length).view(np.int64),
-                "check": part(of, inner, length // 2).view(np.int64)}
+                "check": part(of, inner, length // 2).astype(np.uint32).view(np.int32)}
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     return _read_suffixes(texts, known, length, emit,
-                          f"doc_id {kind}, start long, window long, check long")
+                          f"doc_id {kind}, start int, window long, check int")
+
+
+def _all_but_first(windows: DataFrame, length: int) -> DataFrame:
+    """Spans of the windows whose bytes also start earlier.
+
+    Equal windows meet in order, so a task only has to remember the one before.
+    """
+    parts = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = windows.repartition(parts, "window").sortWithinPartitions("window", "check", "doc_id", "start")
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            window, check = (batch.column(c).to_numpy() for c in ("window", "check"))
+            again = np.concatenate(([(window[0], check[0]) == last],
+                                    (window[1:] == window[:-1]) & (check[1:] == check[:-1])))
+            last = window[-1], check[-1]
+            start = batch.column("start").to_numpy()[again].astype(np.int64)
+            yield pa.record_batch({"doc_id": batch.column("doc_id").filter(pa.array(again)),
+                                   "start": start, "end": start + length})
+
+    kind = windows.schema["doc_id"].dataType.simpleString()
+    return ordered.mapInArrow(mark, f"doc_id {kind}, start long, end long")
 
 
 def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """Spans (doc_id, start, end) of bytes covered by strings that also start earlier; they overlap."""
     texts = documents.select("doc_id", "text").dropna()
     known = bitmap_of(_leading_tokens(texts, length), "token")
-    suffixes = stage(_suffixes(texts, known, length), "suffixes")
-    compared = stage(_compare_neighbours(suffixes, length), "passages")
+    compared = settled(lambda: _compare_neighbours(stage(_suffixes(texts, known, length), "suffixes"), length),
+                       "passages")
     marked = bitmap_of(compared.filter("single"), "mark")
-    windows = stage(_windows(texts, known, marked, length), "windows")
-    first = stage(windows.groupBy("window", "check")
-                  .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
-                  .filter("n > 1").drop("n"), "first_windows")
-    later = windows.join(first, ["window", "check"]).filter(
-        F.struct("doc_id", "start") != F.col("first")).withColumn("end", F.col("start") + length)
     return compared.filter("not single").select("doc_id", "start", "end").unionByName(
-        later.select("doc_id", "start", "end"))
+        _all_but_first(_windows(texts, known, marked, length), length))
 
 
-def _merge(spans: list[dict] | None) -> list[tuple[int, int]]:
-    merged: list[tuple[int, int]] = []
-    for start, end in sorted((s["start"], s["end"]) for s in spans or ()):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
-        else:
-            merged.append((start, end))
-    return merged
+def _merged(spans: np.ndarray, size: int) -> np.ndarray:
+    """The maximal runs (start, end) that packed spans cover in a text of ``size`` bytes."""
+    start = np.sort(spans)
+    start, end = start >> _LENGTH_BITS, np.minimum((start >> _LENGTH_BITS) + (start & _LENGTH_MASK), size)
+    start, end = start[start < size], np.maximum.accumulate(end[start < size])
+    new = np.flatnonzero(np.append(True, start[1:] > end[:-1])[: len(start)])
+    return np.stack([start[new], end[np.append(new[1:], len(end))[: len(new)] - 1]], axis=1)
 
 
 def drop_repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -216,16 +237,16 @@ def drop_repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFr
     than ``length`` stay whole. Ids are expected to be unique: rows that share one lose the spans
     found in any of them. Rows without an id stay whole. Other columns are ignored.
     """
-    spans = repeated_spans(documents, length).groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "end")).alias("spans"))
+    packed = F.shiftleft("start", _LENGTH_BITS) + F.col("end") - F.col("start")
+    spans = repeated_spans(documents, length).groupBy("doc_id").agg(F.collect_list(packed).alias("spans"))
     rows = documents.select("doc_id", "text").join(spans, "doc_id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").cast(pa.large_binary()).fill_null(b"").to_pylist()
             removed, kept = [], []
-            for text, found in zip(texts, batch.column("spans").to_pylist()):
-                runs = [(a, min(b, len(text))) for a, b in _merge(found) if a < len(text)]
+            for text, found in zip(texts, batch.column("spans")):
+                runs = _merged(found.values.to_numpy(), len(text)).tolist() if found.is_valid else []
                 edges = [0, *(x for run in runs for x in run), len(text)]
                 removed.append([{"start": a, "end": b} for a, b in runs])
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
