@@ -13,12 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartflow.operators import (analytics, dimension, identities, marts, neighbours, providers, quality,
-                                 recordings, staging, upsert)
+from chartflow.operators import (analytics, charts, collaborations, dimension, identities, marts, neighbours,
+                                 outages, profiles, providers, quality, recordings, spelling, staging, upsert)
 from chartflow.operators import response_errors as errors
 from chartflow.operators.dedupe import first_per_key
 from chartflow.plans import daily, pipeline, reloads
-from chartflow.plans.model import Model
+from chartflow.plans.model import Model, StoredTables
 from chartflow.schemas import ENTITIES, RAW_TABLE_OF
 from chartflow.session import run_folder
 from chartflow.sources import landing, raw_store
@@ -117,7 +117,7 @@ def era_trends(spark: SparkSession, root: str) -> DataFrame:
 
 def source_health(spark: SparkSession, root: str) -> DataFrame:
     """Per source in the latest run: rows, summed plays, mean normalised popularity."""
-    return marts.source_health(Model(spark, root).latest_run)
+    return marts.source_health(marts.latest_run(Model(spark, root).stg_tracks))
 
 
 def mart_audio_trends(spark: SparkSession, root: str) -> DataFrame:
@@ -137,8 +137,8 @@ def top_artists_by_listeners(spark: SparkSession, root: str) -> DataFrame:
 
 
 def most_played_tracks(spark: SparkSession, root: str) -> DataFrame:
-    """The 20 most played tracks of the whole fact."""
-    return marts.most_played_tracks(Model(spark, root).fct_audio_features)
+    """The 20 most played tracks; staging has all that the report shows of a track."""
+    return marts.most_played_tracks(Model(spark, root).stg_tracks)
 
 
 # ---- quality -------------------------------------------------------------------------
@@ -164,19 +164,17 @@ def check_relationship(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """The whole check suite, one row per check."""
-    return quality.quality_report(spark, _checked_tables(spark, root))
+    """Publish the tables, then run the whole check suite; one row per check.
 
+    The run is logged in the data folder's warehouse, as failed when any check fails.
+    """
+    folder = f"{lasting_folder(spark, root)}/marts"
+    tables = pipeline.publish(spark, Model(spark, root).materialised(), folder)
+    return pipeline.check_run(spark, tables, folder)
 
-def _checked_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The six checked relations, each computed once and stored."""
-    model = Model(spark, root).materialised()
-    tables = model.tables()
-    tables["fct_audio_features"] = stage(tables["fct_audio_features"], "fct_audio_features")
-    tables["mart_audio_trends"] = marts.mart_audio_trends(
-        marts.latest_run(tables["fct_audio_features"]))
-    return tables
 
+def _checked_tables(spark: SparkSession, root: str) -> StoredTables:
+    return StoredTables(Model(spark, root))
 
 
 # ---- incremental dimension -----------------------------------------------------------
@@ -345,6 +343,32 @@ def similar_tracks(spark: SparkSession, root: str) -> DataFrame:
     return neighbours.similar_tracks(Model(spark, root).stg_audio_features)
 
 
+def misspelt_artist_names(spark: SparkSession, root: str) -> DataFrame:
+    """Artist names that are probably typing errors of another, with the likelier spelling."""
+    return spelling.misspelt_artist_names(read_table(spark, root, "raw_artists"),
+                                          read_table(spark, root, "raw_tracks"))
+
+
+def merged_artist_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """One profile per artist, each attribute from the newest record that has it."""
+    return profiles.merged_artist_profiles(read_table(spark, root, "raw_artists"))
+
+
+def collaboration_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Artists ranked by their standing in the network of joint tracks."""
+    return collaborations.collaboration_rank(read_table(spark, root, "raw_tracks"))
+
+
+def chart_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Each track's unbroken runs on a provider's charts, with re-entries."""
+    return charts.chart_runs(read_table(spark, root, "raw_tracks"))
+
+
+def breakout_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a track's plays rose far beyond its usual daily growth."""
+    return charts.breakout_tracks(read_table(spark, root, "raw_tracks"))
+
+
 # ---- provider responses --------------------------------------------------------------
 
 _TRACK_OUT = {
@@ -388,6 +412,11 @@ def response_errors(spark: SparkSession, root: str) -> DataFrame:
     return errors.response_errors(read_table(spark, root, "api_responses"))
 
 
+def feed_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of run days on which a provider's feed was asked but gave no items."""
+    return outages.feed_outages(read_table(spark, root, "api_responses"))
+
+
 def audio_for_all_sources(spark: SparkSession, root: str) -> DataFrame:
     """Last.fm and Deezer tracks with the audio values of the same recording on Spotify."""
     return recordings.audio_for_all_sources(_records(spark, root, True, "full_run_responses"))
@@ -455,8 +484,13 @@ def deezer_feed_overlap(spark: SparkSession, root: str) -> DataFrame:
 # ---- landing, loading and publishing -------------------------------------------------
 
 def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
-    """One row per element of each landing file, skipping slices with a malformed file."""
-    return landing.read_landed_files(read_table(spark, root, "landed_files"))
+    """One row per element of each landing file, skipping slices with a malformed file.
+
+    The skipped slices are reported in the data folder's warehouse, in the table ``malformed_slices``.
+    """
+    files = landing.parsed_files(read_table(spark, root, "landed_files"))
+    VersionedTable(spark, f"{lasting_folder(spark, root)}/malformed_slices").commit(landing.malformed_slices(files))
+    return landing.read_landed_files(files)
 
 
 def landing_file_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -546,7 +580,7 @@ def upsert_tracks_by_day(spark: SparkSession, root: str, commit_every: int = 10)
 
 def publish_tables(spark: SparkSession, root: str) -> DataFrame:
     """Publish staging views and stored dimension, fact and mart; rows per published table."""
-    tables = pipeline.publish(spark, Model(spark, root), run_folder(spark, "warehouse"))
+    tables = pipeline.publish(spark, Model(spark, root), f"{lasting_folder(spark, root)}/marts")
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(name).alias("table_name"),
         F.lit("view" if name.startswith("stg_") else "table").alias("kind"), "rows")
@@ -560,7 +594,7 @@ def publish_tables(spark: SparkSession, root: str) -> DataFrame:
 def run_daily(spark: SparkSession, root: str) -> DataFrame:
     """The whole daily transform with its quality suite; rows per produced relation."""
     return pipeline.run_daily(spark, Model(spark, root).materialised(),
-                              run_folder(spark, "warehouse"))
+                              f"{lasting_folder(spark, root)}/marts")
 
 
 # ---- lasting warehouses --------------------------------------------------------------

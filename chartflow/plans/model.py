@@ -9,6 +9,7 @@ one query share their shuffle output.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,8 +58,10 @@ class Model:
         return dimension.dim_artists_history(self.artist_snapshots, self.build_ts)
 
     def with_dimension(self, dim: DataFrame) -> "Model":
-        """The same model reading a stored dimension instead of rebuilding it."""
-        return Model(self.spark, self.root, self.build_ts, raw=self._raw, dim=dim)
+        """The same model, with any staging stored so far, reading a stored dimension."""
+        m = Model(self.spark, self.root, self.build_ts, raw=self._raw, dim=dim)
+        m.__dict__.update({k: v for k, v in self.__dict__.items() if k.startswith("stg_")})
+        return m
 
     @cached_property
     def fct_audio_features(self) -> DataFrame:
@@ -94,3 +97,36 @@ class Model:
             "fct_audio_features": self.fct_audio_features,
             "mart_audio_trends": marts.mart_audio_trends(self.latest_run),
         }
+
+
+class StoredTables(Mapping):
+    """The published relations by model name, each computed and stored when it is first read.
+
+    A check that needs two relations so builds no more than those, and what they are made of.
+    """
+
+    NAMES = ["stg_tracks", "stg_artists", "stg_audio_features", "dim_artists", "fct_audio_features",
+             "mart_audio_trends"]
+
+    def __init__(self, model: Model):
+        self._model = model
+        self._stored: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._stored:
+            self._stored[name] = stage(self._built(name), name)
+        return self._stored[name]
+
+    def _built(self, name: str) -> DataFrame:
+        if name == "fct_audio_features":
+            return marts.fct_audio_features(self["stg_tracks"], self["stg_audio_features"], self["dim_artists"],
+                                            self._model.build_ts)
+        if name == "mart_audio_trends":
+            return marts.mart_audio_trends(marts.latest_run(self["fct_audio_features"]))
+        return getattr(self._model, name)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.NAMES)
+
+    def __len__(self) -> int:
+        return len(self.NAMES)

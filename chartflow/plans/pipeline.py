@@ -155,6 +155,17 @@ def publish(spark: SparkSession, model: Model, warehouse: str) -> dict[str, Data
     return {**views, "dim_artists": dim, "fct_audio_features": fact, "mart_audio_trends": mart}
 
 
+def check_run(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str) -> DataFrame:
+    """Check published tables and log the run, as failed when any check fails; one row per check."""
+    report = VersionedTable(spark, f"{warehouse}/quality_report").commit(quality.quality_report(spark, tables))
+    failed = report.filter(~F.col("passed")).count()
+    status = spark.createDataFrame(
+        [("failed" if failed else "passed", failed)], "status string, failed_checks long"
+    ).withColumn("finished_at", F.current_timestamp())
+    status.coalesce(1).write.mode("append").parquet(f"{warehouse}/_runs")
+    return report
+
+
 def run_daily(spark: SparkSession, model: Model, warehouse: str) -> DataFrame:
     """Staging, dimension, fact, mart, then the quality suite over the published tables.
 
@@ -162,14 +173,7 @@ def run_daily(spark: SparkSession, model: Model, warehouse: str) -> DataFrame:
     warehouse's run log when any check fails.
     """
     tables = publish(spark, model, warehouse)
-    report = quality.quality_report(spark, tables)
-    report_path = f"{warehouse}/quality_report"
-    report_table = VersionedTable(spark, report_path).commit(report)
-    failed = report_table.filter(~F.col("passed")).count()
-    status = spark.createDataFrame(
-        [("failed" if failed else "passed", failed)], "status string, failed_checks long"
-    ).withColumn("finished_at", F.current_timestamp())
-    status.coalesce(1).write.mode("append").parquet(f"{warehouse}/_runs")
+    report_table = check_run(spark, tables, warehouse)
     names = [("stg_tracks", "stg_tracks"), ("stg_artists", "stg_artists"),
              ("stg_audio_features", "stg_audio_features"), ("dim_artists_history", "dim_artists"),
              ("fct_audio_features", "fct_audio_features"),
