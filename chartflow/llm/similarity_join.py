@@ -99,17 +99,23 @@ class _Sets:
     """The shingle sets of one table of documents, read anew from the texts for each step."""
 
     def __init__(self, documents: DataFrame, words: int, percent: int):
-        self.texts = documents.select("doc_id", "text")
+        self.texts = documents.select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
         self.kind = documents.schema["doc_id"].dataType.simpleString()
         self.words, self.percent = words, percent
         self.common: list[Broadcast] = []
 
-    def read(self, emit, schema: str) -> DataFrame:
-        """Rows that ``emit`` makes of (ids, tokens, first token of each row, signatures)."""
+    def read(self, emit, schema: str, wanted: Broadcast | None = None) -> DataFrame:
+        """Rows that ``emit`` makes of (ids, tokens, first token of each row, signatures).
+
+        With a bitmap of ids, other texts are not even split into words.
+        """
         words, common = self.words, self.common
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
+                if wanted is not None:
+                    key = batch.column("key").to_numpy().view(np.uint64)
+                    batch = batch.filter(pa.array(holds(wanted.value, key)))
                 for row, end, data, offsets in text_slices(batch.column("text")):
                     yield pa.record_batch(emit(batch.column("doc_id").slice(row, end - row),
                                                *shingle_sets(data, offsets, words,
@@ -145,20 +151,21 @@ class _Sets:
 
         return self.read(emit, "token long, set long, n long").distinct()
 
-    def tokens(self, wanted: Broadcast) -> DataFrame:
+    def tokens(self, sets: DataFrame, first_ids: DataFrame) -> DataFrame:
+        """(doc_id, set, tokens) of the ``sets``, each from the first document that has it."""
+        first = stage(first_ids.join(sets, "set", "left_semi"), "first_ids")
+
         def emit(ids, tokens, first, sets):
-            keep = np.flatnonzero(holds(wanted.value, sets) & (np.diff(first) > 0))
             content = tokens.tobytes()
-            return {"doc_id": ids.take(pa.array(keep)), "set": sets[keep].view(np.int64),
-                    "tokens": pa.array([content[8 * first[k]: 8 * first[k + 1]] for k in keep],
-                                       pa.binary())}
+            return {"doc_id": ids, "set": sets.view(np.int64),
+                    "tokens": pa.array([content[8 * a: 8 * b] for a, b in zip(first, first[1:])], pa.binary())}
 
-        return self.read(emit, f"doc_id {self.kind}, set long, tokens binary")
+        wanted = bitmap_of(first.select(F.xxhash64("doc_id").alias("key")), "key")
+        return self.read(emit, f"doc_id {self.kind}, set long, tokens binary", wanted).join(first, ["doc_id", "set"])
 
     def linked_in_blocks(self, blocks: DataFrame, first_ids: DataFrame) -> DataFrame:
         """Links (a, b) that join the sets of each block (block, set, central) into groups."""
-        wanted = bitmap_of(blocks.select("set").distinct(), "set")
-        rows = blocks.join(self.tokens(wanted).join(first_ids, ["doc_id", "set"]), "set")
+        rows = blocks.join(self.tokens(blocks.select("set"), first_ids), "set")
         percent = self.percent
 
         def compare(block: pa.Table) -> pa.Table:
@@ -181,8 +188,8 @@ class _Sets:
     def linked(self, pairs: DataFrame, first_ids: DataFrame) -> DataFrame:
         """Those pairs of sets (x, y) that link, as the first document of each (a, b)."""
         pairs = stage(pairs, "pairs")
-        ends = pairs.select("x").union(pairs.select("y")).distinct()
-        sets = stage(self.tokens(bitmap_of(ends, "x")).join(first_ids, ["doc_id", "set"]), "sets")
+        ends = pairs.select(F.col("x").alias("set")).union(pairs.select("y"))
+        sets = stage(self.tokens(ends, first_ids).select("doc_id", "set", "tokens"), "sets")
         percent = self.percent
         both = pairs.join(sets.toDF("a", "x", "left"), "x").join(sets.toDF("b", "y", "right"), "y")
 
