@@ -7,7 +7,7 @@ build-time column are stated without it.
 
 from __future__ import annotations
 
-from chartflow.operators import (analytics_sql, dimension_sql, marts_sql, providers_sql,
+from chartflow.operators import (analytics_sql, charts_sql, dimension_sql, marts_sql, providers_sql,
                                  staging_sql)
 from chartflow.operators import quality_sql
 from chartflow.plans import pipeline_sql
@@ -40,6 +40,8 @@ ORACLES = {
     "weekly_chart_summary": analytics_sql.WEEKLY_CHART_SUMMARY_SQL,
     "repeated_raw_rows": analytics_sql.REPEATED_RAW_ROWS_SQL,
     "late_loaded_days": analytics_sql.LATE_LOADED_DAYS_SQL,
+    "chart_runs": charts_sql.CHART_RUNS_SQL,
+    "breakout_tracks": charts_sql.BREAKOUT_TRACKS_SQL,
     "run_summary": analytics_sql.RUN_SUMMARY_SQL,
     "scan_raw_tables": analytics_sql.SCAN_RAW_TABLES_SQL,
     "release_date_audit": analytics_sql.RELEASE_DATE_AUDIT_SQL,

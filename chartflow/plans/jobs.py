@@ -422,6 +422,13 @@ def audio_for_all_sources(spark: SparkSession, root: str) -> DataFrame:
     return recordings.audio_for_all_sources(_records(spark, root, True, "full_run_responses"))
 
 
+def combined_chart(spark: SparkSession, root: str) -> DataFrame:
+    """One daily chart over all providers, without Deezer on days with too few of its tracks."""
+    records = _records(spark, root, True, "full_run_responses")
+    responses = read_table(spark, root, "full_run_responses")
+    return recordings.combined_chart(records, pipeline.blocked_deezer_days(responses, records))
+
+
 def repeated_fetches(spark: SparkSession, root: str) -> DataFrame:
     """Requests fetched more than once and the outcome of their latest attempt."""
     return providers.repeated_fetches(read_table(spark, root, "api_responses"))

@@ -76,3 +76,20 @@ def test_recordings_match_by_name_and_the_smallest_id_with_audio_wins(spark):
     nothing = (None, None, None, None, None, None, "No Data")
     assert found == {"1": ("deezer", "1", "s2", 0.5, 0.4, 0.2, 120.0, 0.3, "Fast"),
                      "2": ("deezer", "2", "s2", 0.5, 0.4, 0.2, 120.0, 0.3, "Fast"), "3": ("deezer", "3", *nothing)}
+
+
+def test_combined_chart_adds_up_positions(spark):
+    plays = {"Song": 9, "Other": 9, "Third": 4}
+    lastfm = [{"name": title, "mbid": f"m{k}", "playcount": str(n), "artist": {"name": " Nova"}}
+              for k, (title, n) in enumerate(plays.items())]
+    deezer = [{"id": k, "title": title, "rank": rank, "artist": {"id": 1, "name": "NOVA"}}
+              for k, (title, rank) in enumerate([("song ", 5), ("Third", 7), ("third", 6), ("New", 1)], 1)]
+    rows = [("lastfm", "chart.gettoptracks", 200, {"tracks": {"track": lastfm}}),
+            ("deezer", "chart", 200, {"data": deezer}), ("deezer", "chart", 200, {"data": deezer}, 2),
+            ("spotify", "search", 200, {"tracks": {"items": [spotify_track("s", "Song", "nova")]}}, 2)]
+    records = providers.ProviderRecords(providers.unwrap(responses(spark, rows)))
+    found = {(r.run_date, r.track_name_key): tuple(r)[3:] for r in recordings.combined_chart(
+        records, spark.createDataFrame([(day(2),)], "run_date date")).collect()}
+    assert found == {(day(1), "song"): (1, 2, None, 1.666666667, 1), (day(1), "other"): (1, None, None, 1.0, 3),
+                     (day(1), "third"): (3, 1, None, 1.333333333, 2), (day(1), "new"): (None, 3, None, 0.333333333, 4),
+                     (day(2), "song"): (None, None, 1, 1.0, 1)}
