@@ -57,7 +57,11 @@ def marks_as_longer(name: str) -> set[str]:
 
 
 def _marked(names: DataFrame, marks, column: str) -> DataFrame:
-    """One row per name and mark; marks are hashed, as pairs are compared in full afterwards."""
+    """One row per name and mark; marks are hashed, as pairs are compared in full afterwards.
+
+    A small table of names has hundreds of times as many marks, so the names are dealt out first.
+    """
+    parts = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,7 +70,7 @@ def _marked(names: DataFrame, marks, column: str) -> DataFrame:
                 yield pa.record_batch({column: pa.array([name] * len(found), pa.string()),
                                        "mark": pa.array(found, pa.string())})
 
-    return names.select("name").mapInArrow(mark, f"{column} string, mark string").select(
+    return names.select("name").repartition(parts, "name").mapInArrow(mark, f"{column} string, mark string").select(
         column, F.xxhash64("mark").alias("mark"))
 
 
@@ -80,7 +84,9 @@ def misspelt_artist_names(raw_artists: DataFrame, raw_tracks: DataFrame) -> Data
         X.name_key("primary_artist_name"), "run_date"))
     names = stage(records.filter("name != ''").groupBy("name").agg(F.countDistinct("run_date").alias("days")), "names")
     length = F.length("one")
-    pairs = (_marked(names, marks_as_shorter, "one").join(_marked(names, marks_as_longer, "two"), "mark")
+    # Spark takes the marks to be as few as the names and would broadcast them all from the driver.
+    pairs = (_marked(names, marks_as_shorter, "one").hint("merge")
+             .join(_marked(names, marks_as_longer, "two"), "mark")
              .filter((length < F.length("two")) | ((length == F.length("two")) & (F.col("one") < F.col("two"))))
              .select("one", "two").distinct()
              .withColumn("distance", F.levenshtein("one", "two", CHANGES))

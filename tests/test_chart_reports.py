@@ -119,3 +119,16 @@ def test_collaboration_ranks_solve_their_equation(spark):
         assert found[person].collaborators == (weight[k] > 0).sum()
         assert found[person].shared_tracks == sum(person in t and len({i for i in t if i}) > 1 for t in teams)
     assert collaboration_rank(raw_rows(spark, [])).count() == 0
+
+
+def test_name_marks_are_never_broadcast(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    try:
+        found = misspelt_artist_names(raw_rows(spark, [(artist("aurora line", 1), 1, 0), (artist("aurora lime", 1), 1, 1)]),
+                                      raw_rows(spark, [(track("t", artist=None), 1, 0)]))
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Join [mark" in plan and "BroadcastHashJoin [mark" not in plan
+    assert found.count() == 1
