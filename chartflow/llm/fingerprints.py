@@ -5,8 +5,7 @@ original. Order MinHash selects a few minimal k-mers per slot, numbered by occur
 that repeats count, and hashes them in the order in which they stand in the text. A slot
 agrees only when the same k-mers follow each other in the same order.
 
-Every slot ranks the k-mers anew. A long text enters with a sample only, the ``SAMPLE`` k-mers with
-the lowest hashes, which texts in common share as they share the rest; a short text enters whole.
+Every slot ranks all k-mers of the text anew, however long it is.
 """
 
 from __future__ import annotations
@@ -22,42 +21,38 @@ from chartflow.llm.hashing import BYTE_VALUES, STEP, mix, prefix_sums, run_hash,
 K = 6
 SLOTS = 64
 MINIMA = 2
-SAMPLE = 256
-#: Changes the ranks from slot to slot.
-_SALT = mix(np.arange(1, SLOTS + 1, dtype=np.uint64) * STEP)[:, None]
-_HIGHEST = np.uint64((1 << 64) - 1)
-#: Repeats of a k-mer come later in the sample, by this much each.
-_LATER = 1 << 58
+#: An odd factor for each slot, which puts 32-bit ranks in another order.
+_FACTORS = (mix(np.arange(1, SLOTS + 1, dtype=np.uint64) * STEP) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+#: Ranks that are held at once; of a very long text, one slot's at a time.
+_HELD = 1 << 18
 
 
-def _sample(kmers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, number among its repeats, place) of the lowest k-mers of a text.
-
-    Most k-mers of a long text are passed over at once, unless that leaves too few.
-    """
-    share = 2 * SAMPLE / len(kmers)
-    for limit in ([np.uint64(share * 2 ** 64)] if share < 1 else []) + [_HIGHEST]:
-        at = np.flatnonzero(kmers <= limit)
-        at = at[np.argsort(kmers[at], kind="stable")]
-        found = kmers[at]
-        begin = np.flatnonzero(np.append(True, found[1:] != found[:-1])[: len(found)])
-        number = np.arange(len(found)) - np.repeat(begin, np.diff(begin, append=len(found)))
-        later = np.minimum(number, 63).astype(np.uint64) * np.uint64(_LATER)
-        rank = found + np.minimum(later, _HIGHEST - found)
-        chosen = np.argsort(rank, kind="stable")[:SAMPLE]
-        if len(chosen) == SAMPLE and rank[chosen[-1]] <= limit:
-            break
-    return found[chosen], number[chosen], at[chosen]
+def _numbered(kmers: np.ndarray) -> np.ndarray:
+    """How often each k-mer has stood in the text before."""
+    places = np.uint64(len(kmers).bit_length())
+    # Sorting the hashes with the places in their last bits is faster than sorting places by hash.
+    at = np.sort((kmers >> places << places) | np.arange(len(kmers), dtype=np.uint64))
+    at = (at & ((np.uint64(1) << places) - np.uint64(1))).astype(np.int64)
+    found = kmers[at]
+    begin = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+    number = np.zeros(len(kmers), np.uint64)
+    number[at] = np.arange(len(kmers)) - np.repeat(begin, np.diff(begin, append=len(kmers)))
+    return number
 
 
 def order_minhash(kmers: np.ndarray) -> np.ndarray:
     """The slots of a text with these k-mer hashes, in text order."""
-    found, number, places = _sample(kmers)
-    ranks = mix(mix(found + number.astype(np.uint64) * STEP) ^ _SALT)
-    lowest = ranks.argpartition(min(MINIMA, len(found)) - 1, axis=1)[:, :MINIMA]
-    values = found[np.take_along_axis(lowest, places[lowest].argsort(axis=1), 1)]
+    ranks = (mix(kmers + _numbered(kmers) * STEP) >> np.uint64(32)).astype(np.uint32)
+    lowest = np.empty((SLOTS, min(MINIMA, len(kmers))), np.int64)
+    step = max(1, _HELD // len(kmers))
+    for first in range(0, SLOTS, step):
+        here = ranks * _FACTORS[first: first + step, None]
+        for k in range(lowest.shape[1]):
+            least = here.argmin(axis=1)
+            lowest[first: first + step, k] = least
+            here[np.arange(len(here)), least] = np.iinfo(np.uint32).max
     slots = np.zeros(SLOTS, np.uint64)
-    for value in values.T:
+    for value in kmers[np.sort(lowest, axis=1)].T:
         slots = mix(slots * STEP + value)
     return (slots >> np.uint64(48)).astype(np.uint16)
 

@@ -282,6 +282,15 @@ def test_license_notices_are_found_inside_lines_and_across_them(spark):
         (1, "GPL-2.0-or-later", 1), (2, "GPL-3.0-or-later", 1), (3, "MIT", 2), (4, "CC-BY-SA-4.0", 1)]
 
 
+def test_fingerprints_take_every_part_of_a_long_text_into_account():
+    rng = np.random.default_rng(3)
+    kmers = rng.integers(0, 1 << 63, 5000, dtype=np.uint64)
+    other = rng.integers(1 << 62, 1 << 63, 5000, dtype=np.uint64)
+    low = kmers <= np.sort(kmers)[300]
+    other[low] = kmers[low]
+    assert (fingerprints.order_minhash(kmers) == fingerprints.order_minhash(other)).mean() < 0.1
+
+
 def test_fingerprints_tell_edits_and_order(spark):
     rng = random.Random(6)
     base = words(rng, 200)
