@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from chartflow.llm.bitmap import bitmap_of, holds
 from chartflow.operators.components import components
 from chartflow.llm.hashing import mix, text_slices, word_hashes, word_runs
-from chartflow.sources.scratch import stage
+from chartflow.sources.scratch import settled, stage
 
 WORDS = 5
 PERCENT = 75
@@ -187,7 +187,6 @@ class _Sets:
 
     def linked(self, pairs: DataFrame, first_ids: DataFrame) -> DataFrame:
         """Those pairs of sets (x, y) that link, as the first document of each (a, b)."""
-        pairs = stage(pairs, "pairs")
         ends = pairs.select(F.col("x").alias("set")).union(pairs.select("y"))
         sets = stage(self.tokens(ends, first_ids).select("doc_id", "set", "tokens"), "sets")
         percent = self.percent
@@ -216,16 +215,20 @@ def _first_tokens(n: Column, percent: int) -> Column:
     return n - F.ceil(n * percent / 100) + 1
 
 
+def _shared(postings: DataFrame) -> DataFrame:
+    """The index entries of tokens that several sets have, with the number of those ``sets``."""
+    lists = postings.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1")
+    return postings.join(stage(lists, "lists"), "token")
+
+
 def _blocks(postings: DataFrame, percent: int) -> DataFrame:
     """Blocks (block, set, central) of about ``BLOCK`` sets that have a token in common.
 
     Only sets that share much of what they index take part. A list too long for one block is dealt
     out at random, and its ``CENTRAL`` most typical sets, marked by 1, are in all of its blocks.
     """
-    lists = stage(postings.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1"),
-                  "lists")
     first = _first_tokens(F.col("n"), percent)
-    own = (postings.join(lists, "token").groupBy("set", "n")
+    own = (postings.groupBy("set", "n")
            .agg(F.array_sort(F.collect_list(F.struct("sets", "token"))).alias("lists"),
                 F.sum("sets").alias("met"))
            .filter(F.size("lists") >= 0.3 * first))
@@ -249,13 +252,28 @@ def _blocks(postings: DataFrame, percent: int) -> DataFrame:
     return dealt.join(dealt.groupBy("block").count().filter("count > 1").select("block"), "block")
 
 
+def _mixed(entries: DataFrame) -> DataFrame:
+    """The (token, block) that have, with the blocks beside them, sets of more than one group."""
+    spans = (entries.groupBy("token", "block").agg(F.min("group").alias("least"), F.max("group").alias("most"))
+             .groupBy("token").agg(F.collect_list(F.struct("block", "least", "most")).alias("spans")))
+
+    def meets(one: Column) -> Column:
+        return F.exists("spans", lambda two: (F.abs(one["block"] - two["block"]) <= 1) & (
+            (one["least"] != two["least"]) | (one["least"] != two["most"])))
+
+    return spans.select("token", F.explode(F.filter("spans", meets)["block"]).alias("block"))
+
+
 def _between_groups(postings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets of different groups that the index cannot rule out."""
-    entries = postings.join(groups, "set").select("token", "set", "n", "group", *SKETCH)
-    mixed = entries.groupBy("token").agg(F.min("group").alias("one"), F.max("group").alias("two"))
-    entries = stage(entries.join(mixed.filter("one != two").select("token"), "token"), "entries")
     # A size and the largest that can link to it lie in one block or in neighbouring ones.
     block = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / percent)) + 1e-9)
+    entries = stage(postings.join(groups.select("set", "group"), "set").select(
+        "token", block.alias("block"), "set", "n", "group"), "entries")
+    # Sketches are large, so only entries that can meet another group get one.
+    entries = stage(entries.join(_mixed(entries), ["token", "block"]).join(
+        groups.select("set", *SKETCH), "set"), "sketched_entries")
+    block = F.col("block")
 
     def side(name: str, blocks: Column) -> DataFrame:
         return entries.select("token", blocks.alias("block"), F.col("set").alias(name),
@@ -290,12 +308,15 @@ def group_similar(documents: DataFrame, words: int = WORDS, percent: int = PERCE
     first_ids = distinct.select("set", "doc_id")
     counts = stage(sets.token_counts().filter("n > 1"), "token_counts")
     sets.common = [bitmap_of(counts.filter(F.col("n") > n), "token", _COMMON_BITS) for n in COMMON]
-    postings = stage(sets.postings(bitmap_of(counts, "token")), "postings")
-    links = sets.linked_in_blocks(_blocks(postings, percent), first_ids)
+    held = bitmap_of(counts, "token")
+    postings = settled(lambda: _shared(stage(sets.postings(held), "postings")), "shared_postings")
+    links = settled(lambda: sets.linked_in_blocks(_blocks(postings, percent), first_ids), "links_in_blocks")
     found = components(links)
     groups = distinct.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "set", F.coalesce("component", "doc_id").alias("group"), *SKETCH)
-    more = sets.linked(_between_groups(postings, stage(groups, "groups"), percent), first_ids)
+    groups = stage(groups, "groups")
+    pairs = settled(lambda: _between_groups(postings, groups, percent), "pairs")
+    more = settled(lambda: sets.linked(pairs, first_ids), "links_between_groups")
     found = components(links.union(more))
     names = first_ids.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "set", F.coalesce("component", "doc_id").alias("component_id"))
@@ -308,6 +329,7 @@ def group_similar(documents: DataFrame, words: int = WORDS, percent: int = PERCE
 def keep_one_of_each_group(documents: DataFrame, words: int = WORDS,
                            percent: int = PERCENT) -> DataFrame:
     """``documents`` with only the least id of each group of similar texts."""
-    others = group_similar(documents, words, percent).filter("doc_id != component_id")
-    return documents.join(others.select("doc_id").distinct(), "doc_id", "left_anti").select(
+    others = settled(lambda: group_similar(documents, words, percent).filter(
+        "doc_id != component_id").select("doc_id").distinct(), "copies")
+    return documents.join(others, "doc_id", "left_anti").select(
         documents.columns)

@@ -1,7 +1,9 @@
 """The text operators against brute force, exact round trips and small made-up cases."""
 
+import glob
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,7 +13,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from chartflow.llm import (decontamination, fingerprints, licenses, line_templates, packing,
                            repeated_passages, sharding, similarity_join, toxicity, warc)
-from chartflow.session import run_folder
+from chartflow.session import run_folder, shared_root
 
 DOCUMENT = "doc_id long, text string"
 
@@ -197,6 +199,29 @@ def test_groups_match_brute_force(spark):
         i: (len(sets[i]), group[i]) for i in range(len(sets))}
 
 
+def stored_tables(spark):
+    """The kinds of intermediate tables that are stored now, with how many there are of each."""
+    root = f"{shared_root(spark).removeprefix('file:')}/chartflow"
+    return Counter(os.path.basename(os.path.dirname(path)) for path in glob.glob(f"{root}/*/*"))
+
+
+def test_grouping_and_line_removal_delete_what_no_later_step_reads(spark):
+    rng = random.Random(21)
+    texts = [" ".join(words(rng, 30)) + "\nSubscribe to our weekly news" for _ in range(12)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts[:2])), DOCUMENT)
+    before = stored_tables(spark)
+    similarity_join.group_similar(docs)
+    line_templates.drop_recurring_lines(docs)
+    left = stored_tables(spark) - before
+    assert not {"postings", "blocks", "entries", "sketched_entries", "sets", "lines", "tokens"} & set(left)
+
+
+def test_only_tokens_that_other_groups_of_like_size_hold_are_compared(spark):
+    rows = [(1, 5, 10), (1, 6, 20), (2, 5, 10), (2, 7, 20), (3, 5, 10), (3, 6, 10), (4, 5, 10), (4, 5, 20), (4, 7, 10)]
+    found = similarity_join._mixed(spark.createDataFrame(rows, "token long, block long, group long")).collect()
+    assert sorted(map(tuple, found)) == [(1, 5), (1, 6), (4, 5)]
+
+
 def test_rows_with_missing_or_repeated_ids_are_prepared_like_others(spark):
     rng = random.Random(12)
     copied, other = " ".join(words(rng, 30)), " ".join(words(rng, 30))
