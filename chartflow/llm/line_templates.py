@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartflow.sources.scratch import stage
+from chartflow.sources.scratch import settled, stage
 
 LEADING_TOKENS = 3
 LEAST_DOCUMENTS = 10
@@ -42,8 +42,14 @@ def _signatures(longest: Column) -> Column:
         F.array(*all_but_one))
 
 
-def recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
-    """(doc_id, at) of every line with a recurring template; ``at`` counts lines from 0."""
+def _recurs(rows: DataFrame, least_documents: int, *keys: str, by: str = "origin") -> DataFrame:
+    """The ``keys`` that at least so many documents have, counted ``by`` a column."""
+    return rows.select(*keys, by).distinct().groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least_documents).drop("n")
+
+
+def _placed_tokens(documents: DataFrame, least_documents: int) -> DataFrame:
+    """The tokens of all lines in leaves that recur, with their places and the lines' origins."""
     # Rare white space becomes a space first, so that lines split on one fixed character.
     text = F.regexp_replace("text", r"[\t\x0B\f\r]", " ")
     lines = stage(
@@ -59,13 +65,9 @@ def recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS
         .select("doc_id", "at", "tokens", "leaf", F.get("longest", F.lit(0)).alias("word"),
                 _signatures(F.col("longest")).alias("signatures")), "lines")
 
-    def recurs(rows: DataFrame, *keys: str, by: str = "origin") -> DataFrame:
-        return rows.select(*keys, by).distinct().groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least_documents).drop("n")
-
     signed = lines.select("doc_id", F.get("signatures", F.lit(0)).alias("line"),
                           F.explode("signatures").alias("signature"), "word")
-    shared = stage(recurs(signed, "signature", by="doc_id"), "shared_signatures")
+    shared = stage(_recurs(signed, least_documents, "signature", by="doc_id"), "shared_signatures")
     own = (signed.join(shared.withColumn("shared", F.lit(True)), "signature", "left")
            .groupBy("doc_id", "line").agg(F.count("shared").alias("shared"), F.first("word").alias("word"))
            .select("doc_id", F.struct((F.col("shared") == 0).alias("own"), "word", "line").alias("line")))
@@ -82,11 +84,17 @@ def recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS
             F.xxhash64(other["word"]))
         return rows.join(telling, "doc_id").withColumn("origin", origin).drop("telling", "signatures")
 
-    leaves = stage(recurs(with_origin(lines.select("doc_id", "leaf", "signatures")), "leaf"), "leaves")
-    places = stage(with_origin(lines.join(leaves, "leaf").drop("word")).select(
-        "doc_id", "origin", "at", "leaf", F.posexplode("tokens").alias("place", "token"))
-        .withColumn("token", F.xxhash64(_general(F.col("token")))), "tokens")
-    kept = stage(recurs(places, "leaf", "place", "token"), "kept_tokens")
+    leaves = stage(_recurs(with_origin(lines.select("doc_id", "leaf", "signatures")), least_documents, "leaf"),
+                   "leaves")
+    return with_origin(lines.join(leaves, "leaf").drop("word")).select(
+        "doc_id", "origin", "at", "leaf", F.posexplode("tokens").alias("place", "token")).withColumn(
+        "token", F.xxhash64(_general(F.col("token"))))
+
+
+def recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
+    """(doc_id, at) of every line with a recurring template; ``at`` counts lines from 0."""
+    places = settled(lambda: _placed_tokens(documents, least_documents), "tokens")
+    kept = stage(_recurs(places, least_documents, "leaf", "place", "token"), "kept_tokens")
     templates = (places.join(kept.withColumn("kept", F.lit(1)), ["leaf", "place", "token"], "left")
                  .groupBy("doc_id", "at", "origin", "leaf").agg(
                      F.count(F.lit(1)).alias("tokens"), F.count("kept").alias("kept"),
@@ -94,7 +102,7 @@ def recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS
                            .cast("decimal(38,0)")).alias("template"))
                  .filter(F.col("tokens") - F.col("kept") <= VARIABLE * F.col("tokens")))
     templates = stage(templates.select("doc_id", "at", "origin", "leaf", "template"), "templates")
-    return templates.join(stage(recurs(templates, "leaf", "template"), "recurring"),
+    return templates.join(stage(_recurs(templates, least_documents, "leaf", "template"), "recurring"),
                           ["leaf", "template"]).select("doc_id", "at")
 
 
@@ -106,8 +114,8 @@ def drop_recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCU
     that share an id lose the lines found in any of them; rows without an id keep theirs. An
     existing ``dropped_lines`` is replaced.
     """
-    found = recurring_lines(documents, least_documents).groupBy("doc_id").agg(
-        F.collect_set("at").alias("_recurring"))
+    found = settled(lambda: recurring_lines(documents, least_documents).groupBy("doc_id").agg(
+        F.collect_set("at").alias("_recurring")), "recurring_lines")
     rest = F.array_join(F.filter(F.split("text", "\n"),
                                  lambda line, at: ~F.array_contains("_recurring", at)), "\n")
     rows = documents.join(found, "doc_id", "left")

@@ -1,13 +1,15 @@
 """Prepare a corpus of documents for training: filter, deduplicate, decontaminate, pack.
 
 Each stage takes what the one before it kept. ``run`` writes every stage's result to the shared
-folder and reads it back, so a lost executor never costs more than the stage at work.
+folder and reads it back, so a lost executor never costs more than the stage at work. What a stage
+wrote on the way to its result is then deleted.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,24 +17,20 @@ from pyspark.sql import functions as F
 from chartflow.llm import (decontamination, line_templates, packing, similarity_join, toxicity)
 from chartflow.llm.queries import held_out
 from chartflow.operators.sequence import dense_positions, unused_name
-from chartflow.sources.scratch import settled, stage
+from chartflow.sources.scratch import settled
 from chartflow.sources.tables import read_table
 
 
-def _by_row(docs: DataFrame, function: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+def _by_row(docs: DataFrame, function: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``function`` of ``docs`` with each row's place as its id, as ids can be missing or repeated.
 
-    The result is stored and what was staged for it deleted. Rows without an id follow the others in
-    the order of their texts' hashes, so that they spread over all tasks.
+    Rows without an id follow the others in the order of their texts' hashes, so that they spread
+    over all tasks.
     """
     given = unused_name(docs.columns, "_given_id")
-
-    def kept() -> DataFrame:
-        rows = dense_positions(docs.withColumnRenamed("doc_id", given), [],
-                               [F.col(given).asc_nulls_last(), F.xxhash64("text")], "doc_id")
-        return function(rows).drop("doc_id").withColumnRenamed(given, "doc_id").select(docs.columns)
-
-    return settled(kept, name)
+    rows = dense_positions(docs.withColumnRenamed("doc_id", given), [],
+                           [F.col(given).asc_nulls_last(), F.xxhash64("text")], "doc_id")
+    return function(rows).drop("doc_id").withColumnRenamed(given, "doc_id").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +48,7 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     All documents are kept, null texts as they are. Repeated rows are copies of one document, whose
     lines do not recur for that reason alone.
     """
-    return _by_row(docs, line_templates.drop_recurring_lines, "without_recurring_lines")
+    return _by_row(docs, line_templates.drop_recurring_lines)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,13 +57,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     The one with the least id stays; of repeated rows exactly one. Texts without words, null ones
     included, are no copies of each other and all stay.
     """
-    return _by_row(docs, similarity_join.keep_one_of_each_group, "without_copies")
+    return _by_row(docs, similarity_join.keep_one_of_each_group)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold benchmark items. Null and short texts hold none and are kept."""
     items = read_table(spark, sf_dir, "benchmark")
-    return _by_row(docs, lambda rows: decontamination.drop_leaks(rows, items), "without_leaks")
+    return _by_row(docs, lambda rows: decontamination.drop_leaks(rows, items))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -86,5 +84,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed training sequences of the documents in a data folder."""
     docs = read_table(spark, sf_dir, "documents")
     for name, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir), name.replace(" ", "_"))
+        docs = settled(partial(function, spark, docs, sf_dir), name.replace(" ", "_"))
     return docs

@@ -120,6 +120,13 @@ def test_dense_positions_keep_a_null_group(spark):
     assert got == [("", 1, 0), ("", 2, 1), ("", 3, 2), ("a", 2, 0)]
 
 
+def test_positions_over_all_rows_do_not_shuffle_them_again(spark):
+    placed = dense_positions(spark.range(0, 100).select((99 - F.col("id")).alias("o")), [], ["o"], "pos")
+    plan = placed._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert all(r.o == r.pos for r in placed.collect())
+
+
 def test_every_listed_day_gets_an_output_when_no_record_was_fetched(spark):
     root = run_folder(spark, "test_landing")
     records = spark.createDataFrame([], "entity string, run_date date, "
