@@ -118,7 +118,8 @@ def drop_recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCU
         F.collect_set("at").alias("_recurring")), "recurring_lines")
     rest = F.array_join(F.filter(F.split("text", "\n"),
                                  lambda line, at: ~F.array_contains("_recurring", at)), "\n")
-    rows = documents.join(found, "doc_id", "left")
+    # The numbers of lines fit in memory part by part, so that no text has to be sorted.
+    rows = documents.join(found.hint("shuffle_hash"), "doc_id", "left")
     text = F.when(F.col("_recurring").isNull(), F.col("text")).otherwise(rest)
     new = {"text": text}
     if "n_chars" in documents.columns:

@@ -96,6 +96,12 @@ def test_shared_lines_with_long_words_and_whole_texts_recur(spark):
     assert all(found[i] == text for i, text in rows[30:])
 
 
+def test_texts_are_not_sorted_to_cut_their_lines(spark):
+    docs = spark.createDataFrame([(1, "one line\nanother line"), (None, "a line")], DOCUMENT)
+    plan = line_templates.drop_recurring_lines(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
+
+
 def test_repeated_passages_match_brute_force(spark):
     rng = random.Random(3)
     passage, base = " ".join(words(rng, 30)), words(rng, 80)
