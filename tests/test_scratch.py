@@ -6,6 +6,7 @@ from builders import artist, raw_rows, track
 
 from chartflow.operators import quality
 from chartflow.plans.model import Model, StoredTables
+from chartflow.session import run_folder
 from chartflow.sources.scratch import settled, stage
 
 
@@ -25,6 +26,15 @@ def test_what_was_staged_for_a_result_goes_once_it_is_stored(spark):
     assert before.count() == 5
 
 
+def test_staged_texts_take_less_room_than_by_default(spark):
+    texts = spark.range(20000).selectExpr("concat_ws(' ', id, sha2(string(id), 256), id * 7) AS text").coalesce(1)
+    default = run_folder(spark, "default")
+    texts.write.parquet(default)
+    sizes = [sum(os.path.getsize(path.removeprefix("file://")) for path in df.inputFiles())
+             for df in (stage(texts, "texts"), spark.read.parquet(default))]
+    assert sizes[0] < 0.8 * sizes[1]
+
+
 def test_checks_build_only_the_tables_they_read(spark):
     raw = {"raw_tracks": raw_rows(spark, [(track("t1"), 1, 0)]), "raw_artists": raw_rows(spark, [(artist("Nova", 1), 1, 0)]),
            "raw_audio_features": raw_rows(spark, [({"track_id": "t2"}, 1, 0)])}
