@@ -55,8 +55,8 @@ def _placed_tokens(documents: DataFrame, least_documents: int) -> DataFrame:
     lines = stage(
         documents.filter("doc_id is not null")
         .select("doc_id", F.posexplode(F.split(text, "\n")).alias("at", "line"))
+        .filter(F.trim("line") != "")  # a filter on the tokens would split every line twice
         .select("doc_id", "at", F.array_remove(F.split("line", " "), "").alias("tokens"))
-        .filter(F.size("tokens") > 0)
         .withColumn("leaf", F.xxhash64(F.size("tokens"), F.transform(
             F.slice("tokens", 1, LEADING_TOKENS), _general)))
         .withColumn("longest", F.slice(F.sort_array(F.transform(
